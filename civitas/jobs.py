@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from civitas import storage
-from civitas.operators import integrity, navigation
+from civitas.operators import changes, integrity, load, navigation
 from civitas.plans import activity, profiling, reports
 from civitas.sources.tables import load_tables
 
@@ -301,3 +301,41 @@ def cardinality_profile(spark, tables_dir):
 
 def volume_report(spark, tables_dir):
     return profiling.volume_report(_all(spark, tables_dir))
+
+
+def daily_usage_batch(spark, tables_dir):
+    db = _db(spark, tables_dir, "service_usage", "service")
+    return activity.daily_usage(db["service_usage"], db["service"])
+
+
+# Changes and loads ---------------------------------------------------------
+
+def latest_per_key(spark, tables_dir):
+    return changes.latest_usage_per_relational_key(_usage(spark, tables_dir))
+
+
+def usage_dedup(spark, tables_dir):
+    """The usage feed reduced to one row per five-column key, stored as a table."""
+    deduped = changes.usage_dedup(_usage(spark, tables_dir))
+    return storage.write_table(deduped, storage.fresh_dir(spark, "usage_dedup"))
+
+
+def _load(spark, tables_dir):
+    return load.snapshot_load(spark, _all(spark, tables_dir), storage.fresh_dir(spark, "snapshot"))
+
+
+def snapshot_load(spark, tables_dir):
+    """Validated load of all tables into a new snapshot; returns input, accepted and rejected rows per table."""
+    return _load(spark, tables_dir).counts
+
+
+def load_rejects(spark, tables_dir):
+    """The reject table of a validated load: every rejected key with all its reasons."""
+    return _load(spark, tables_dir).rejects
+
+
+def typed_scan(spark, tables_dir):
+    """service_usage read with its declared columns, order and types."""
+    from civitas.sources.tables import table_path
+    from civitas.sources.tables import typed_scan as scan
+    return scan(spark, "service_usage", table_path(tables_dir, "service_usage"))

@@ -34,6 +34,18 @@ def _top_k(counts: DataFrame, group: str, k: int, order) -> DataFrame:
     return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
+def daily_usage(usage: DataFrame, service: DataFrame) -> DataFrame:
+    """Daily uses and list value per institution, each five-column usage key counted once.
+
+    The batch counterpart of the daily stream without late drops: insurance and
+    arrival time are ignored, and a key's price is its service's largest price.
+    """
+    keys = usage.where(F.col("service_date").isNotNull()).select(*USAGE_KEY).distinct()
+    return (keys.join(service_prices(service), SERVICE_KEY, "left")
+            .groupBy("institution_id", "service_date")
+            .agg(F.count(F.lit(1)).alias("uses"), F.sum("price").cast(VALUE).alias("list_value")))
+
+
 def top_services(usage: DataFrame, k: int = 3) -> DataFrame:
     """The k most used services per institution; ties go to the lower service_id."""
     counts = distinct_uses(usage).groupBy("institution_id", "service_id").agg(F.count(F.lit(1)).alias("uses"))
