@@ -33,7 +33,7 @@ def key_text(cols) -> Column:
 def oib_text(c: Column | str) -> Column:
     """The personal number as 11 digits, restoring leading zeros."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.format_string("%011d", c)
+    return F.when(c.isNotNull(), F.format_string("%011d", c))
 
 
 def all_set(cols) -> Column:

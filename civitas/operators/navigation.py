@@ -249,3 +249,105 @@ def normalize_extract(wide: DataFrame, mapping: dict[str, tuple[list[str], list[
              .select(F.lit(name).alias("table_name"), key_text(key).alias("key_text"), "versions"))
         conflicts = c if conflicts is None else conflicts.unionByName(c)
     return tables, conflicts
+
+
+# DuckDB statements of what each query returns, over the tables as views.
+
+_SITE_PAIRS = ("pairs AS (SELECT DISTINCT institution_id, loc AS location_id FROM "
+               "(SELECT institution_id, unnest(location_ids) AS loc FROM institution) "
+               "WHERE loc IS NOT NULL AND institution_id IS NOT NULL)")
+_INST_MINISTRY = ("im AS (SELECT institution_id, min(ministry_id) AS ministry_id FROM institution "
+                  "WHERE ministry_id IN (SELECT ministry_id FROM ministry) GROUP BY 1)")
+_USES = ("uses AS (SELECT DISTINCT service_date, oib, employee_id, service_id, institution_id, insurance "
+         "FROM service_usage)")
+
+INSTITUTION_MINISTRY_JOIN_SQL = """
+SELECT i.institution_id, i.tier, i.name, i.description, i.ministry_id, i.contact, i.location_ids,
+       m.name, m.minister, m.contact
+FROM institution i JOIN ministry m ON m.ministry_id = i.ministry_id
+"""
+
+DIRECTORATE_MINISTRY_JOIN_SQL = """
+SELECT d.directorate_id, d.ministry_id, d.director, d.contact, d.name, m.name, m.minister, m.contact
+FROM directorate d LEFT JOIN ministry m ON m.ministry_id = d.ministry_id
+"""
+
+SERVICE_CATALOG_SQL = """
+SELECT s.institution_id, i.name, i.tier, s.service_id, s.name, s.price, s.description
+FROM service s JOIN (SELECT institution_id, min(name) AS name, min(tier) AS tier FROM institution GROUP BY 1) i
+  ON i.institution_id = s.institution_id
+"""
+
+BRIDGE_PAIRS_SQL = f"WITH {_SITE_PAIRS} SELECT institution_id, location_id FROM pairs"
+
+INSTITUTION_LOCATIONS_SQL = f"""
+WITH {_SITE_PAIRS}
+SELECT p.institution_id, p.location_id, s.address, s.postal_code, s.municipality, s.county
+FROM pairs p JOIN (SELECT DISTINCT * FROM site) s ON s.location_id = p.location_id
+"""
+
+INSTITUTION_CLIENTS_SQL = """
+WITH p AS (SELECT DISTINCT institution_id, oib FROM institution_client
+           WHERE institution_id IS NOT NULL AND oib IS NOT NULL
+             AND institution_id IN (SELECT institution_id FROM institution))
+SELECT p.institution_id, p.oib, c.first_name, c.last_name, c.email
+FROM p JOIN (SELECT DISTINCT * FROM client) c ON c.oib = p.oib
+"""
+
+ORG_CLOSURE_SQL = """
+WITH e AS (
+  SELECT 'ministry' AS ak, ministry_id AS aid, 'directorate' AS dk, directorate_id AS did FROM directorate
+    WHERE ministry_id IN (SELECT ministry_id FROM ministry)
+  UNION SELECT 'ministry', ministry_id, 'agency', agency_id FROM agency
+    WHERE ministry_id IN (SELECT ministry_id FROM ministry)
+  UNION SELECT 'directorate', directorate_id, 'sector', sector_id FROM sector
+    WHERE directorate_id IN (SELECT directorate_id FROM directorate)
+  UNION SELECT 'sector', sector_id, 'department', department_id FROM department
+    WHERE agency_id IS NULL AND sector_id IN (SELECT sector_id FROM sector)
+  UNION SELECT 'agency', agency_id, 'department', department_id FROM department
+    WHERE sector_id IS NULL AND agency_id IN (SELECT agency_id FROM agency)),
+p AS (SELECT ak, aid, dk, did, 1 AS depth FROM e
+      UNION ALL SELECT a.ak, a.aid, b.dk, b.did, 2 FROM e a JOIN e b ON b.ak = a.dk AND b.aid = a.did
+      UNION ALL SELECT a.ak, a.aid, c.dk, c.did, 3 FROM e a JOIN e b ON b.ak = a.dk AND b.aid = a.did
+                JOIN e c ON c.ak = b.dk AND c.aid = b.did)
+SELECT ak, aid, dk, did, CAST(min(depth) AS INTEGER) FROM p GROUP BY 1, 2, 3, 4
+"""
+
+USAGE_DETAIL_SQL = f"""
+WITH {_USES}, {_INST_MINISTRY}
+SELECT u.service_date, u.oib, u.employee_id, u.service_id, u.institution_id, u.insurance,
+       c.last_name, e.last_name, s.name, s.price, i.name, im.ministry_id, m.name
+FROM uses u
+LEFT JOIN (SELECT oib, min(last_name) AS last_name FROM client GROUP BY 1) c ON c.oib = u.oib
+LEFT JOIN (SELECT employee_id, min(last_name) AS last_name FROM employee GROUP BY 1) e
+  ON e.employee_id = u.employee_id
+LEFT JOIN (SELECT service_id, institution_id, min(name) AS name, max(price) AS price FROM service GROUP BY 1, 2) s
+  ON s.service_id = u.service_id AND s.institution_id = u.institution_id
+LEFT JOIN (SELECT institution_id, min(name) AS name FROM institution GROUP BY 1) i
+  ON i.institution_id = u.institution_id
+LEFT JOIN im ON im.institution_id = u.institution_id
+LEFT JOIN (SELECT ministry_id, min(name) AS name FROM ministry GROUP BY 1) m ON m.ministry_id = im.ministry_id
+"""
+
+UNUSED_SERVICES_SQL = """
+SELECT DISTINCT s.service_id, s.institution_id FROM service s
+WHERE NOT EXISTS (SELECT 1 FROM service_usage u WHERE u.service_id = s.service_id
+                  AND u.institution_id = s.institution_id)
+"""
+
+CLIENTS_NEVER_SERVED_SQL = """
+SELECT c.oib, (SELECT count(DISTINCT r.institution_id) FROM institution_client r WHERE r.oib = c.oib)
+FROM (SELECT DISTINCT oib FROM client WHERE oib IS NOT NULL) c
+WHERE NOT EXISTS (SELECT 1 FROM service_usage u WHERE u.oib = c.oib)
+"""
+
+USAGE_MISMATCHES_SQL = f"""
+WITH {_USES},
+f AS (SELECT u.*,
+        NOT EXISTS (SELECT 1 FROM employee e WHERE e.employee_id = u.employee_id
+                    AND e.institution_id = u.institution_id) AS employee_elsewhere,
+        NOT EXISTS (SELECT 1 FROM institution_client r WHERE r.institution_id = u.institution_id
+                    AND r.oib = u.oib) AS client_unregistered
+      FROM uses u)
+SELECT * FROM f WHERE employee_elsewhere OR client_unregistered
+"""

@@ -229,3 +229,129 @@ def usage_sample_audit(usage: DataFrame, per_stratum: int = 5, seed: int = 20180
     return sample.join(sizes, strata, "inner").select(
         "institution_id", "month", "sample_rank", "service_date", "oib", "employee_id", "service_id",
         "insurance", "stratum_uses")
+
+
+# DuckDB statements of what each exact query returns, over the tables as views.
+
+_USES = ("uses AS (SELECT DISTINCT service_date, oib, employee_id, service_id, institution_id, insurance "
+         "FROM service_usage)")
+_PRICES = "prices AS (SELECT service_id, institution_id, max(price) AS price FROM service GROUP BY 1, 2)"
+
+DAILY_USAGE_SQL = f"""
+WITH {_PRICES},
+k AS (SELECT DISTINCT oib, employee_id, service_id, institution_id, service_date FROM service_usage
+      WHERE service_date IS NOT NULL)
+SELECT k.institution_id, k.service_date, count(*) AS uses, CAST(sum(p.price) AS DECIMAL(22,2)) AS list_value
+FROM k LEFT JOIN prices p ON p.service_id = k.service_id AND p.institution_id = k.institution_id
+GROUP BY 1, 2
+"""
+
+TOP_SERVICES_SQL = f"""
+WITH {_USES}, c AS (SELECT institution_id, service_id, count(*) AS uses FROM uses GROUP BY 1, 2)
+SELECT institution_id, rank, service_id, uses FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY institution_id ORDER BY uses DESC, service_id ASC) AS INTEGER)
+         AS rank FROM c) WHERE rank <= 3
+"""
+
+TOP_EMPLOYEES_SQL = f"""
+WITH {_USES}, c AS (SELECT institution_id, employee_id, count(*) AS uses FROM uses
+                    WHERE employee_id IS NOT NULL GROUP BY 1, 2)
+SELECT institution_id, rank, employee_id, uses FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY institution_id ORDER BY uses DESC, employee_id ASC) AS INTEGER)
+         AS rank FROM c) WHERE rank <= 5
+"""
+
+BUSIEST_DAYS_SQL = f"""
+WITH {_USES}, c AS (SELECT institution_id, service_date, count(*) AS uses FROM uses
+                    WHERE service_date IS NOT NULL GROUP BY 1, 2)
+SELECT institution_id, rank, service_date, uses, CAST(isodow(service_date) AS INTEGER) FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY institution_id ORDER BY uses DESC, service_date ASC) AS INTEGER)
+         AS rank FROM c) WHERE rank <= 3
+"""
+
+CLIENT_HISTORY_SQL = """
+WITH u AS (SELECT DISTINCT oib, service_date, employee_id, service_id, institution_id FROM service_usage
+           WHERE oib IS NOT NULL AND service_date IS NOT NULL AND employee_id IS NOT NULL
+             AND service_id IS NOT NULL AND institution_id IS NOT NULL)
+SELECT oib, service_date, employee_id, service_id, institution_id,
+  CAST(row_number() OVER w AS INTEGER),
+  CAST(service_date - lag(service_date) OVER w AS INTEGER)
+FROM u WINDOW w AS (PARTITION BY oib ORDER BY service_date, employee_id, service_id, institution_id)
+"""
+
+MONTHLY_RUNNING_VALUE_SQL = f"""
+WITH {_USES}, {_PRICES},
+m AS (SELECT u.institution_id, CAST(date_trunc('month', u.service_date) AS DATE) AS month, count(*) AS uses,
+             CAST(sum(coalesce(p.price, 0)) AS DECIMAL(22,2)) AS month_value
+      FROM uses u LEFT JOIN prices p ON p.service_id = u.service_id AND p.institution_id = u.institution_id
+      WHERE u.service_date IS NOT NULL GROUP BY 1, 2)
+SELECT institution_id, month, uses, month_value,
+       CAST(sum(month_value) OVER (PARTITION BY institution_id ORDER BY month) AS DECIMAL(32,2))
+FROM m
+"""
+
+YEARLY_GROWTH_SQL = f"""
+WITH {_USES}, y AS (SELECT institution_id, CAST(year(service_date) AS INTEGER) AS year, count(*) AS uses
+                    FROM uses WHERE service_date IS NOT NULL GROUP BY 1, 2)
+SELECT a.institution_id, a.year, a.uses, CAST(a.uses AS DOUBLE) / b.uses - 1
+FROM y a LEFT JOIN y b ON b.institution_id = a.institution_id AND b.year = a.year - 1
+"""
+
+EMPLOYEE_WORKLOAD_SQL = f"""
+WITH {_USES}
+SELECT employee_id, CAST(date_trunc('month', service_date) AS DATE), count(*), count(DISTINCT oib),
+       count(DISTINCT institution_id), count(DISTINCT service_date)
+FROM uses WHERE employee_id IS NOT NULL AND service_date IS NOT NULL GROUP BY 1, 2
+"""
+
+MONTHLY_ACTIVE_CLIENTS_SQL = """
+WITH k AS (SELECT DISTINCT oib, employee_id, service_id, institution_id, service_date FROM service_usage
+           WHERE service_date IS NOT NULL)
+SELECT institution_id, CAST(date_trunc('month', service_date) AS DATE), count(DISTINCT oib), count(*)
+FROM k GROUP BY 1, 2
+"""
+
+NEW_VS_RETURNING_CLIENTS_SQL = """
+WITH v AS (SELECT DISTINCT institution_id, oib, CAST(date_trunc('month', service_date) AS DATE) AS month
+           FROM service_usage WHERE institution_id IS NOT NULL AND oib IS NOT NULL
+             AND service_date >= DATE '2018-01-01'),
+f AS (SELECT institution_id, oib, min(month) AS first_month FROM v GROUP BY 1, 2)
+SELECT v.institution_id, v.month, count(DISTINCT CASE WHEN v.month = f.first_month THEN v.oib END),
+       count(DISTINCT CASE WHEN v.month > f.first_month THEN v.oib END)
+FROM v JOIN f ON f.institution_id = v.institution_id AND f.oib = v.oib GROUP BY 1, 2
+"""
+
+COHORT_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT oib, CAST(date_trunc('month', service_date) AS DATE) AS month FROM service_usage
+           WHERE oib IS NOT NULL AND service_date >= DATE '2018-01-01'),
+c AS (SELECT oib, min(month) AS cohort FROM a GROUP BY 1),
+s AS (SELECT cohort, count(*) AS cohort_size FROM c GROUP BY 1)
+SELECT c.cohort, CAST(date_diff('month', c.cohort, a.month) AS INTEGER) AS months_after, s.cohort_size,
+       count(DISTINCT a.oib) AS active
+FROM a JOIN c ON c.oib = a.oib JOIN s ON s.cohort = c.cohort GROUP BY 1, 2, 3
+"""
+
+CROSS_INSTITUTION_CLIENTS_SQL = f"""
+WITH {_USES}, p AS (SELECT oib, institution_id, count(*) AS uses FROM uses WHERE oib IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY oib ORDER BY uses DESC, institution_id ASC) AS rn FROM p)
+SELECT oib, count(*) AS institutions, sum(uses) AS uses, max(CASE WHEN rn = 1 THEN institution_id END)
+FROM r GROUP BY oib HAVING count(*) >= 2
+"""
+
+INSURANCE_SWITCHES_SQL = """
+WITH r AS (SELECT oib, service_date, received_at,
+                  lower(regexp_replace(insurance, '^\\s+|\\s+$', '', 'g')) AS ins FROM service_usage
+           WHERE oib IS NOT NULL AND service_date IS NOT NULL AND insurance IS NOT NULL),
+l AS (SELECT *, lag(ins) OVER (PARTITION BY oib ORDER BY service_date, received_at, ins) AS prev FROM r),
+f AS (SELECT *, prev IS NOT NULL AND prev <> ins AS sw FROM l)
+SELECT oib, count(*) FILTER (WHERE sw), min(service_date) FILTER (WHERE sw), count(DISTINCT ins)
+FROM f GROUP BY oib HAVING count(*) FILTER (WHERE sw) > 0
+"""
+
+LATE_ARRIVALS_SQL = """
+WITH r AS (SELECT institution_id, CAST(date_trunc('month', service_date) AS DATE) AS month,
+                  (epoch_us(received_at) - CAST(epoch(CAST(service_date AS TIMESTAMP)) AS BIGINT) * 1000000)
+                  / 86400000000.0 AS delay
+           FROM service_usage WHERE service_date >= DATE '2018-01-01')
+SELECT institution_id, month, count(*), count(*) FILTER (WHERE delay > 30), max(delay) FROM r GROUP BY 1, 2
+"""

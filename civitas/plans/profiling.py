@@ -69,3 +69,28 @@ def volume_report(db: dict[str, DataFrame], bounds: tuple[int, int] = catalog.VO
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# DuckDB statements of what each profile returns, over the tables as views.
+
+def _cardinality_sql() -> str:
+    parts = []
+    for name, parent, pkey, child, ccols in RELATIONSHIPS:
+        pk = ", ".join(pkey)
+        set_p = " AND ".join(f"{c} IS NOT NULL" for c in pkey)
+        set_c = " AND ".join(f"{c} IS NOT NULL" for c in ccols)
+        on = " AND ".join(f"p.{p} = c.{c}" for p, c in zip(pkey, ccols))
+        parts.append(
+            f"SELECT '{name}', count(*), count(*) FILTER (WHERE n = 0), min(n), max(n), avg(n) FROM ("
+            f"SELECT p.*, (SELECT count(*) FROM {child} c WHERE {set_c} AND {on}) AS n "
+            f"FROM (SELECT DISTINCT {pk} FROM {parent} WHERE {set_p}) p)")
+    return "\nUNION ALL\n".join(parts)
+
+
+CARDINALITY_PROFILE_SQL = _cardinality_sql()
+
+VOLUME_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}', (SELECT count(*) FROM {name}), (SELECT count(*) FROM (SELECT DISTINCT {', '.join(t.key)} "
+    f"FROM {name} WHERE {' AND '.join(c + ' IS NOT NULL' for c in t.key)})), "
+    f"(SELECT count(*) FROM {name}) BETWEEN {catalog.VOLUME_BOUNDS[0]} AND {catalog.VOLUME_BOUNDS[1]}"
+    for name, t in catalog.TABLES.items())

@@ -267,3 +267,184 @@ def shared_emails(client: DataFrame) -> DataFrame:
                                      F.countDistinct("email").alias("spellings"))
             .where(F.col("clients") >= 2)
             .select(F.col("address").alias("email"), "clients", "spellings"))
+
+
+# DuckDB statements of what each report returns, over the tables as views.
+
+_USES = ("uses AS (SELECT DISTINCT service_date, oib, employee_id, service_id, institution_id, insurance "
+         "FROM service_usage)")
+_PRICES = "prices AS (SELECT service_id, institution_id, max(price) AS price FROM service GROUP BY 1, 2)"
+_INST_MINISTRY = ("im AS (SELECT institution_id, min(ministry_id) AS ministry_id FROM institution "
+                  "WHERE ministry_id IN (SELECT ministry_id FROM ministry) GROUP BY 1)")
+_SITE_PAIRS = ("pairs AS (SELECT DISTINCT institution_id, loc AS location_id FROM "
+               "(SELECT institution_id, unnest(location_ids) AS loc FROM institution) "
+               "WHERE loc IS NOT NULL AND institution_id IS NOT NULL)")
+
+INSTITUTION_SCORECARD_SQL = f"""
+WITH {_USES}, {_PRICES}, {_SITE_PAIRS},
+ids AS (SELECT DISTINCT institution_id FROM institution WHERE institution_id IS NOT NULL),
+u AS (SELECT u.institution_id, count(*) AS uses, count(DISTINCT u.oib) AS clients, sum(p.price) AS list_value
+      FROM uses u LEFT JOIN prices p ON p.service_id = u.service_id AND p.institution_id = u.institution_id
+      GROUP BY 1),
+r AS (SELECT institution_id, count(DISTINCT oib) AS registered FROM institution_client GROUP BY 1),
+s AS (SELECT institution_id, count(DISTINCT employee_id) AS staff FROM employee GROUP BY 1),
+sv AS (SELECT institution_id, count(DISTINCT service_id) AS services FROM service GROUP BY 1),
+st AS (SELECT institution_id, count(*) AS sites FROM pairs GROUP BY 1)
+SELECT i.institution_id, coalesce(u.uses, 0), coalesce(u.clients, 0), coalesce(r.registered, 0),
+       coalesce(s.staff, 0), coalesce(sv.services, 0), coalesce(st.sites, 0),
+       CAST(u.list_value AS DECIMAL(22,2))
+FROM ids i LEFT JOIN u ON u.institution_id = i.institution_id LEFT JOIN r ON r.institution_id = i.institution_id
+LEFT JOIN s ON s.institution_id = i.institution_id LEFT JOIN sv ON sv.institution_id = i.institution_id
+LEFT JOIN st ON st.institution_id = i.institution_id
+"""
+
+DEPARTMENT_LINEAGE_SQL = """
+SELECT d.department_id,
+  CASE WHEN d.sector_id IS NOT NULL AND d.agency_id IS NOT NULL THEN 'conflict'
+       WHEN d.sector_id IS NOT NULL THEN 'sector' WHEN d.agency_id IS NOT NULL THEN 'agency'
+       ELSE 'unassigned' END AS parent_kind,
+  d.sector_id, d.agency_id,
+  CASE WHEN d.sector_id IS NOT NULL AND d.agency_id IS NULL THEN s.directorate_id END AS directorate_id,
+  CASE WHEN d.sector_id IS NOT NULL AND d.agency_id IS NULL THEN dm.ministry_id
+       WHEN d.agency_id IS NOT NULL AND d.sector_id IS NULL THEN am.ministry_id END AS ministry_id
+FROM department d
+LEFT JOIN (SELECT sector_id, min(directorate_id) AS directorate_id FROM sector GROUP BY 1) s
+  ON s.sector_id = d.sector_id
+LEFT JOIN (SELECT directorate_id, min(ministry_id) AS ministry_id FROM directorate
+           WHERE ministry_id IN (SELECT ministry_id FROM ministry) GROUP BY 1) dm
+  ON dm.directorate_id = s.directorate_id
+LEFT JOIN (SELECT agency_id, min(ministry_id) AS ministry_id FROM agency
+           WHERE ministry_id IN (SELECT ministry_id FROM ministry) GROUP BY 1) am
+  ON am.agency_id = d.agency_id
+"""
+
+EMPLOYEE_WORKPLACE_SQL = f"""
+WITH e AS (SELECT employee_id, department_id, institution_id FROM (
+             SELECT *, row_number() OVER (PARTITION BY employee_id
+                 ORDER BY department_id ASC NULLS LAST, institution_id ASC NULLS LAST) AS rn
+             FROM employee WHERE employee_id IS NOT NULL) WHERE rn = 1),
+{_INST_MINISTRY},
+inm AS (SELECT institution_id, min(name) AS name FROM institution GROUP BY 1),
+dn AS (SELECT department_id, min(name) AS name FROM department GROUP BY 1),
+dl AS (SELECT department_id, min(ministry_id) AS ministry_id FROM ({DEPARTMENT_LINEAGE_SQL}) GROUP BY 1),
+k AS (SELECT *, CASE WHEN department_id IS NOT NULL AND institution_id IS NOT NULL THEN 'conflict'
+                     WHEN institution_id IS NOT NULL THEN 'institution'
+                     WHEN department_id IS NOT NULL THEN 'department' ELSE 'unassigned' END AS kind FROM e)
+SELECT k.employee_id, k.kind AS workplace_kind,
+  CASE k.kind WHEN 'institution' THEN k.institution_id WHEN 'department' THEN k.department_id END AS workplace_id,
+  CASE k.kind WHEN 'institution' THEN inm.name WHEN 'department' THEN dn.name END AS workplace_name,
+  CASE k.kind WHEN 'institution' THEN im.ministry_id WHEN 'department' THEN dl.ministry_id END AS ministry_id
+FROM k LEFT JOIN inm ON inm.institution_id = k.institution_id LEFT JOIN im ON im.institution_id = k.institution_id
+LEFT JOIN dn ON dn.department_id = k.department_id LEFT JOIN dl ON dl.department_id = k.department_id
+"""
+
+MINISTRY_OVERVIEW_SQL = f"""
+WITH {_USES}, {_PRICES}, {_INST_MINISTRY},
+inst AS (SELECT DISTINCT i.institution_id, im.ministry_id FROM institution i
+         LEFT JOIN im ON im.institution_id = i.institution_id WHERE i.institution_id IS NOT NULL),
+wp AS ({EMPLOYEE_WORKPLACE_SQL}),
+u AS (SELECT im.ministry_id, count(*) AS uses, sum(p.price) AS list_value FROM uses u
+      LEFT JOIN im ON im.institution_id = u.institution_id
+      LEFT JOIN prices p ON p.service_id = u.service_id AND p.institution_id = u.institution_id GROUP BY 1),
+keys AS (SELECT ministry_id FROM ministry UNION SELECT ministry_id FROM inst
+         UNION SELECT ministry_id FROM wp UNION SELECT ministry_id FROM u),
+ic AS (SELECT ministry_id, count(DISTINCT institution_id) AS n FROM inst GROUP BY 1),
+sc AS (SELECT ministry_id, count(DISTINCT employee_id) AS n FROM wp GROUP BY 1)
+SELECT k.ministry_id, coalesce(ic.n, 0), coalesce(sc.n, 0), coalesce(u.uses, 0),
+       CAST(u.list_value AS DECIMAL(22,2))
+FROM keys k LEFT JOIN ic ON ic.ministry_id IS NOT DISTINCT FROM k.ministry_id
+LEFT JOIN sc ON sc.ministry_id IS NOT DISTINCT FROM k.ministry_id
+LEFT JOIN u ON u.ministry_id IS NOT DISTINCT FROM k.ministry_id
+"""
+
+HEADCOUNT_ROLLUP_SQL = f"""
+WITH wp AS ({EMPLOYEE_WORKPLACE_SQL})
+SELECT ministry_id, workplace_kind, workplace_id,
+       CAST(grouping(ministry_id) + grouping(workplace_kind) + grouping(workplace_id) AS INTEGER) AS level,
+       count(DISTINCT employee_id) AS staff
+FROM wp GROUP BY ROLLUP (ministry_id, workplace_kind, workplace_id)
+"""
+
+INSURANCE_CUBE_SQL = f"""
+WITH {_USES}, {_PRICES},
+tiers AS (SELECT institution_id, min(tier) AS tier FROM institution GROUP BY 1),
+x AS (SELECT t.tier, u.insurance, CAST(year(u.service_date) AS INTEGER) AS year, p.price
+      FROM uses u LEFT JOIN prices p ON p.service_id = u.service_id AND p.institution_id = u.institution_id
+      LEFT JOIN tiers t ON t.institution_id = u.institution_id WHERE u.service_date IS NOT NULL)
+SELECT tier, insurance, year, CAST(grouping(tier, insurance, year) AS INTEGER) AS grouping, count(*) AS uses,
+       CAST(sum(price) AS DECIMAL(22,2)) AS list_value
+FROM x GROUP BY CUBE (tier, insurance, year)
+"""
+
+COUNTY_COVERAGE_SQL = f"""
+WITH {_SITE_PAIRS},
+ic AS (SELECT DISTINCT p.institution_id, s.county FROM pairs p JOIN site s ON s.location_id = p.location_id),
+reg AS (SELECT DISTINCT ic.county, c.oib FROM ic JOIN institution_client c ON c.institution_id = ic.institution_id
+        WHERE c.oib IS NOT NULL)
+SELECT ic.county, count(DISTINCT ic.institution_id) AS institutions,
+       coalesce((SELECT count(*) FROM reg WHERE reg.county = ic.county), 0) AS clients
+FROM ic GROUP BY ic.county
+"""
+
+COUNTY_USAGE_SQL = f"""
+WITH {_USES}, {_SITE_PAIRS},
+ic AS (SELECT DISTINCT p.institution_id, s.county FROM pairs p JOIN site s ON s.location_id = p.location_id)
+SELECT ic.county, count(*) AS uses, count(DISTINCT u.oib) AS clients, count(DISTINCT u.institution_id)
+FROM uses u JOIN ic ON ic.institution_id = u.institution_id GROUP BY ic.county
+"""
+
+STAFF_TENURE_SQL = """
+WITH e AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY employee_id
+               ORDER BY hire_date ASC NULLS LAST, department_id ASC NULLS LAST, institution_id ASC NULLS LAST) AS rn
+           FROM employee WHERE employee_id IS NOT NULL) WHERE rn = 1),
+k AS (SELECT employee_id,
+        CASE WHEN institution_id IS NOT NULL AND department_id IS NULL THEN 'institution'
+             WHEN department_id IS NOT NULL AND institution_id IS NULL THEN 'department'
+             WHEN department_id IS NULL AND institution_id IS NULL THEN 'unassigned' ELSE 'conflict' END AS kind,
+        institution_id, department_id,
+        CAST(floor(year(hire_date) / 10) * 10 AS INTEGER) AS decade FROM e)
+SELECT kind, CASE kind WHEN 'institution' THEN institution_id WHEN 'department' THEN department_id END AS wid,
+       decade, count(DISTINCT employee_id) AS staff
+FROM k GROUP BY 1, 2, 3
+"""
+
+ORG_DIRECTORY_SQL = """
+SELECT 'ministry', ministry_id, name, minister, contact FROM ministry
+UNION ALL SELECT 'directorate', directorate_id, name, director, contact FROM directorate
+UNION ALL SELECT 'agency', agency_id, name, director, contact FROM agency
+UNION ALL SELECT 'sector', sector_id, name, chief, contact FROM sector
+UNION ALL SELECT 'department', department_id, name, manager, contact FROM department
+UNION ALL SELECT 'institution', institution_id, name, NULL, contact FROM institution
+"""
+
+PERSON_DIRECTORY_SQL = """
+SELECT 'client', lpad(CAST(oib AS VARCHAR), 11, '0'), first_name || ' ' || last_name, email
+FROM (SELECT DISTINCT * FROM client)
+UNION ALL
+SELECT 'employee', CAST(employee_id AS VARCHAR), first_name || ' ' || last_name, email
+FROM (SELECT DISTINCT * FROM employee)
+"""
+
+REGISTERED_VS_SERVED_SQL = """
+WITH r AS (SELECT DISTINCT institution_id, oib FROM institution_client
+           WHERE institution_id IS NOT NULL AND oib IS NOT NULL),
+s AS (SELECT DISTINCT institution_id, oib FROM service_usage WHERE institution_id IS NOT NULL AND oib IS NOT NULL)
+SELECT coalesce(r.institution_id, s.institution_id), coalesce(r.oib, s.oib),
+       CASE WHEN r.oib IS NOT NULL AND s.oib IS NOT NULL THEN 'both'
+            WHEN r.oib IS NOT NULL THEN 'registered_only' ELSE 'served_only' END
+FROM r FULL OUTER JOIN s ON r.institution_id = s.institution_id AND r.oib = s.oib
+"""
+
+SERVICE_PRICE_SPREAD_SQL = """
+WITH k AS (SELECT service_id, institution_id, max(price) AS price FROM service GROUP BY 1, 2
+           HAVING max(price) IS NOT NULL)
+SELECT k.service_id, count(*) AS institutions, min(k.price), max(k.price), avg(k.price),
+       (SELECT count(DISTINCT s.name) FROM service s WHERE s.service_id = k.service_id) AS names
+FROM k GROUP BY k.service_id
+"""
+
+SHARED_EMAILS_SQL = """
+WITH c AS (SELECT lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS address, oib, email FROM client)
+SELECT address, count(DISTINCT oib) AS clients, count(DISTINCT email) AS spellings
+FROM c WHERE address IS NOT NULL AND address <> '' GROUP BY address HAVING count(DISTINCT oib) >= 2
+"""

@@ -54,9 +54,9 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 def _norm(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
@@ -75,3 +75,24 @@ def spark_rows(df):
 
 def duck_rows(con, sql):
     return normalised_rows(con.execute(sql).fetchall())
+
+
+def _close(a, b):
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def rows_match(got, want, show=5):
+    """Same multiset of rows, floats compared with a small tolerance; prints the first differences."""
+    if len(got) == len(want) and all(_close(g, w) for g, w in zip(got, want)):
+        return True
+    gs, ws = set(map(repr, got)), set(map(repr, want))
+    print("rows:", len(got), "vs", len(want))
+    print("only in result:", sorted(gs - ws)[:show])
+    print("only in expected:", sorted(ws - gs)[:show])
+    return False
