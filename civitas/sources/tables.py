@@ -50,7 +50,8 @@ TEXT_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "dateFormat": "yyyy-MM-dd",
 }
-CSV_OPTIONS = {**TEXT_OPTIONS, "header": "true", "nullValue": "", "emptyValue": '""',
+# NULL is written as \N, so an empty string stays an empty string on the way back.
+CSV_OPTIONS = {**TEXT_OPTIONS, "header": "true", "nullValue": "\\N",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                "multiLine": "true", "escape": '"'}
 
