@@ -97,6 +97,22 @@ def shared_emails(spark, tables_dir):
     return reports.shared_emails(_db(spark, tables_dir, "client")["client"])
 
 
+def insurance_variants(spark, tables_dir):
+    return reports.insurance_variants(_db(spark, tables_dir, "service_usage")["service_usage"])
+
+
+def tier_variants(spark, tables_dir):
+    return reports.tier_variants(_db(spark, tables_dir, "institution")["institution"])
+
+
+def role_variants(spark, tables_dir):
+    return reports.role_variants(_db(spark, tables_dir, "employee")["employee"])
+
+
+def usage_copies(spark, tables_dir):
+    return reports.usage_copies(_db(spark, tables_dir, "service_usage")["service_usage"])
+
+
 # Activity ------------------------------------------------------------------
 
 def _usage(spark, tables_dir):

@@ -10,7 +10,7 @@ stays under the broadcast threshold and fall back to a shuffle join beyond it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civitas.functions.columns import (
@@ -269,6 +269,65 @@ def shared_emails(client: DataFrame) -> DataFrame:
             .select(F.col("address").alias("email"), "clients", "spellings"))
 
 
+
+def spelling_variants(df: DataFrame, column: str, normalise=None) -> DataFrame:
+    """One row per stored spelling of a free-text column, with the normalised value it stands for.
+
+    ``normalise`` maps a column to its canonical form (default: surrounding
+    white space removed, lower case). ``variants`` is the number of distinct
+    stored spellings sharing the normalised value, so values entered in
+    several ways stand out. NULL stays NULL and is its own group.
+    """
+    per_spelling = df.groupBy(F.col(column).alias("spelling")).agg(F.count(F.lit(1)).alias("rows"))
+    with_norm = per_spelling.withColumn("normalised", (normalise or normalised_text)(F.col("spelling")))
+    # One row per distinct spelling, so this window only ever sees a small table.
+    variants = F.count(F.lit(1)).over(Window.partitionBy("normalised"))
+    return with_norm.select("spelling", "normalised", "rows", variants.alias("variants"))
+
+
+def compact_upper(c) -> "F.Column":
+    """All white space removed and upper case: 'l 2 ' and 'L2' are the same tier."""
+    return F.upper(F.regexp_replace(c, r"(?U)\s+", ""))
+
+
+def insurance_variants(usage: DataFrame) -> DataFrame:
+    """Stored spellings of the insurance type and the value each stands for."""
+    return spelling_variants(usage, "insurance")
+
+
+def tier_variants(institution: DataFrame) -> DataFrame:
+    """Stored spellings of the institution tier and the tier each stands for."""
+    return spelling_variants(institution, "tier", compact_upper)
+
+
+def role_variants(employee: DataFrame) -> DataFrame:
+    """Stored spellings of the job role and the role each stands for."""
+    return spelling_variants(employee, "job_role")
+
+
+def usage_copies(usage: DataFrame) -> DataFrame:
+    """How dirty the usage feed is, per institution and month of service.
+
+    rows: all rows; copies: rows that repeat another row exactly; resends:
+    extra rows of a use that arrived again later (same six columns, other
+    arrival time); insurance_conflicts: five-column keys recorded with more
+    than one insurance value.
+    """
+    month = F.trunc("service_date", "month").alias("month")
+    whole = usage.groupBy("institution_id", month, "service_date", "oib", "employee_id", "service_id",
+                          "insurance", "received_at").agg(F.count(F.lit(1)).alias("n"))
+    per_use = whole.groupBy("institution_id", "month", "service_date", "oib", "employee_id", "service_id",
+                            "insurance").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("arrivals"))
+    per_key = per_use.groupBy("institution_id", "month", "service_date", "oib", "employee_id", "service_id").agg(
+        F.sum("n").alias("n"), F.sum("arrivals").alias("arrivals"), F.count(F.lit(1)).alias("uses"),
+        F.countDistinct("insurance").alias("insurances"))
+    return per_key.groupBy("institution_id", "month").agg(
+        F.sum("n").cast("long").alias("rows"),
+        (F.sum("n") - F.sum("arrivals")).cast("long").alias("copies"),
+        (F.sum("arrivals") - F.sum("uses")).cast("long").alias("resends"),
+        F.count_if(F.col("insurances") > 1).alias("insurance_conflicts"))
+
+
 # DuckDB statements of what each report returns, over the tables as views.
 
 _USES = ("uses AS (SELECT DISTINCT service_date, oib, employee_id, service_id, institution_id, insurance "
@@ -448,3 +507,32 @@ WITH c AS (SELECT lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS addres
 SELECT address, count(DISTINCT oib) AS clients, count(DISTINCT email) AS spellings
 FROM c WHERE address IS NOT NULL AND address <> '' GROUP BY address HAVING count(DISTINCT oib) >= 2
 """
+
+INSURANCE_VARIANTS_SQL = """
+WITH s AS (SELECT insurance AS spelling, count(*) AS rows FROM service_usage GROUP BY 1),
+n AS (SELECT spelling, lower(regexp_replace(spelling, '^\\s+|\\s+$', '', 'g')) AS normalised, rows FROM s)
+SELECT spelling, normalised, rows, count(*) OVER (PARTITION BY normalised) FROM n
+"""
+
+TIER_VARIANTS_SQL = """
+WITH s AS (SELECT tier AS spelling, count(*) AS rows FROM institution GROUP BY 1),
+n AS (SELECT spelling, upper(regexp_replace(spelling, '\\s+', '', 'g')) AS normalised, rows FROM s)
+SELECT spelling, normalised, rows, count(*) OVER (PARTITION BY normalised) FROM n
+"""
+
+ROLE_VARIANTS_SQL = """
+WITH s AS (SELECT job_role AS spelling, count(*) AS rows FROM employee GROUP BY 1),
+n AS (SELECT spelling, lower(regexp_replace(spelling, '^\\s+|\\s+$', '', 'g')) AS normalised, rows FROM s)
+SELECT spelling, normalised, rows, count(*) OVER (PARTITION BY normalised) FROM n
+"""
+
+USAGE_COPIES_SQL = """
+WITH u AS (SELECT *, CAST(date_trunc('month', service_date) AS DATE) AS month FROM service_usage),
+k AS (SELECT institution_id, month, service_date, oib, employee_id, service_id,
+             count(*) AS n, count(DISTINCT (insurance, received_at)) AS arrivals,
+             count(DISTINCT ROW(insurance)) AS uses, count(DISTINCT insurance) AS insurances
+      FROM u GROUP BY ALL)
+SELECT institution_id, month, sum(n), sum(n) - sum(arrivals), sum(arrivals) - sum(uses),
+       count(*) FILTER (WHERE insurances > 1)
+FROM k GROUP BY 1, 2
+"""
