@@ -64,6 +64,12 @@ def table_path(base: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(base, f"{name}.{fmt}")
 
 
+# Sources already checked in this process. Stored tables are immutable
+# snapshots (jobs never overwrite a path), so one check per path suffices and
+# repeated reads skip the footer scan.
+_CHECKED: set[tuple[str, str, str]] = set()
+
+
 def _source_columns(spark: SparkSession, path: str, fmt: str) -> list[str] | None:
     """Column names the source itself declares, read from metadata only."""
     if fmt in ("parquet", "orc"):
@@ -77,15 +83,18 @@ def typed_scan(spark: SparkSession, name: str, path: str, fmt: str = "parquet")
     """Read one table with its declared columns, order and types.
 
     The schema comes from the catalog; the source is never sampled for types.
-    A declared column missing from a Parquet, ORC or CSV source is an error.
+    A declared column missing from a Parquet, ORC or CSV source is an error;
+    each source path is checked once per process, as stored tables never change.
     Text is read byte for byte: no trimming, and an empty string stays empty.
     """
     t = catalog.table(name)
-    present = _source_columns(spark, path, fmt)
-    if present is not None:
-        missing = [c for c in t.column_names if c not in present]
-        if missing:
-            raise SchemaMismatch(f"{name}: source at {path} lacks declared columns {missing}")
+    if (name, fmt, path) not in _CHECKED:
+        present = _source_columns(spark, path, fmt)
+        if present is not None:
+            missing = [c for c in t.column_names if c not in present]
+            if missing:
+                raise SchemaMismatch(f"{name}: source at {path} lacks declared columns {missing}")
+        _CHECKED.add((name, fmt, path))
     reader = spark.read.schema(t.schema)
     if fmt == "csv":
         reader = reader.options(**CSV_OPTIONS)
