@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from civitas.functions.columns import (
     SERVICE_KEY,
+    all_set,
     distinct_uses,
     institution_ministry,
     institution_sites,
@@ -202,16 +203,27 @@ def usage_detail(usage: DataFrame, client: DataFrame, employee: DataFrame, servi
                     "institution_name", "ministry_id", "ministry_name"))
 
 
+def parents_by_activity(parent: DataFrame, child: DataFrame, parent_key: list[str], child_columns: list[str],
+                        active: bool) -> DataFrame:
+    """Distinct parent keys that some child row refers to (``active``) or that none does.
+
+    Child references are reduced to distinct values before the semi or anti
+    join, so the shuffle carries one row per referenced key.
+    """
+    refs = (child.select(*[F.col(c).alias(p) for c, p in zip(child_columns, parent_key)])
+            .where(all_set(parent_key)).distinct())
+    keys = parent.select(*parent_key).where(all_set(parent_key)).distinct()
+    return keys.join(refs, parent_key, "left_semi" if active else "left_anti")
+
+
 def unused_services(service: DataFrame, usage: DataFrame) -> DataFrame:
     """Service keys that no usage row refers to (the same code at another institution does not count)."""
-    used = usage.select(*SERVICE_KEY).where(F.col("service_id").isNotNull() & F.col("institution_id").isNotNull())
-    return service.select(*SERVICE_KEY).distinct().join(used, SERVICE_KEY, "left_anti")
+    return parents_by_activity(service, usage, SERVICE_KEY, SERVICE_KEY, active=False)
 
 
 def clients_never_served(client: DataFrame, usage: DataFrame, institution_client: DataFrame) -> DataFrame:
     """Clients in no usage row, with how many institutions register them."""
-    never = (client.select("oib").where(F.col("oib").isNotNull()).distinct()
-             .join(usage.select("oib").where(F.col("oib").isNotNull()), "oib", "left_anti"))
+    never = parents_by_activity(client, usage, ["oib"], ["oib"], active=False)
     reg = institution_client.groupBy("oib").agg(F.countDistinct("institution_id").alias("registered_at"))
     return never.join(reg, "oib", "left").select(
         "oib", F.coalesce("registered_at", F.lit(0).cast("long")).alias("registered_at"))

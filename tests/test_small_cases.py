@@ -129,3 +129,43 @@ def test_conform_names_maps_source_headers(spark):
     assert out.columns == ["oib", "first_name", "last_name", "email"]
     with pytest.raises(tables.SchemaMismatch):
         tables.conform_names(raw.select("*", F.lit(2).cast("long").alias("oib")), "client")
+
+
+def test_typed_scan_refuses_a_missing_declared_column(spark, tmp_path):
+    path = str(tmp_path / "client.parquet")
+    spark.createDataFrame([(1, "a", "b")], "oib long, first_name string, last_name string").write.parquet(path)
+    with pytest.raises(tables.SchemaMismatch):
+        tables.typed_scan(spark, "client", path)
+
+
+def test_checked_insert_rejects_stored_keys_orphans_and_arcs(spark):
+    db = {
+        "employee": frame(spark, "employee", [(1, "a", "b", "e", None, D(2000, 1, 1), None, 50, "r")]),
+        "department": frame(spark, "department", [(7, None, None, "m", "c", "n")]),
+        "institution": frame(spark, "institution", [(50, "L1", "I", None, 1, "c", [1])]),
+    }
+    batch = frame(spark, "employee", [
+        (1, "a", "b", "e", None, D(2000, 1, 1), 7, None, "r"),      # key already stored
+        (2, "a", "b", "e", None, D(2000, 1, 1), 8, None, "r"),      # missing department
+        (3, "a", "b", "e", None, D(2000, 1, 1), 7, 50, "r"),        # both workplaces set
+        (4, "a", None, "e", None, D(2000, 1, 1), None, None, "r"),  # missing last name
+        (5, "a", "b", "e", None, D(2000, 1, 1), 7, None, "r"),      # fine
+    ])
+    new, rejected = changes.checked_insert(db, "employee", batch)
+    assert sorted(r.employee_id for r in new.collect()) == [1, 5]
+    assert {r.employee_id: list(r.reasons) for r in rejected.collect()} == {
+        1: ["stored_key"], 2: ["orphan:department"], 3: ["arc"], 4: ["null:last_name"]}
+
+
+def test_snapshot_round_trip(spark, small_dir):
+    from civitas import storage
+    from civitas.sources import snapshot
+    db = tables.load_tables(spark, small_dir)
+    path = storage.fresh_dir(spark, "snapshot_round_trip")
+    snapshot.write_snapshot(spark, db, path)
+    back = snapshot.read_snapshot(spark, path)
+    for name, df in db.items():
+        assert back[name].schema == df.schema
+        assert back[name].exceptAll(df).count() == 0 and df.exceptAll(back[name]).count() == 0
+    with pytest.raises(snapshot.IncompleteSnapshot):
+        snapshot.read_snapshot(spark, storage.fresh_dir(spark, "never_written"))
