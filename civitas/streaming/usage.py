@@ -157,7 +157,12 @@ def usage_stream_ingest(spark: SparkSession, source: DataFrame, client: DataFram
             F.count_if(F.lit(True)).alias("_rows"))
         at_first = (valid.join(firsts, USAGE_KEY, "inner").where(F.col("received_at") == F.col("_first"))
                     .groupBy(*USAGE_KEY).agg(F.count(F.lit(1)).alias("_tied")))
-        claimed = _earlier(s, claims_path, batch_id, key_schema).drop("batch_id").withColumn("_claimed", F.lit(True))
+        # Only claims inside the batch's date range can match; claims are stored
+        # sorted by date, so Parquet statistics skip the rest of the history.
+        lo, hi = valid.agg(F.min("service_date"), F.max("service_date")).first()
+        claimed = (_earlier(s, claims_path, batch_id, key_schema)
+                   .where(F.col("service_date").between(F.lit(lo), F.lit(hi)))
+                   .drop("batch_id").withColumn("_claimed", F.lit(True)))
         judged = (rows.join(firsts.select(*USAGE_KEY, "_first"), USAGE_KEY, "left")
                   .join(at_first, USAGE_KEY, "left").join(claimed, USAGE_KEY, "left"))
         reasons = F.when(F.size("_invalid") > 0, F.col("_invalid")).otherwise(F.array_compact(F.array(
@@ -168,7 +173,7 @@ def usage_stream_ingest(spark: SparkSession, source: DataFrame, client: DataFram
         judged = judged.withColumn("reasons", reasons).select(*cols, "reasons").checkpoint()
         _write_batch(judged.where(F.size("reasons") == 0).select(*cols), stored_path, batch_id)
         _write_batch(judged.where(F.size("reasons") > 0), rejects_path, batch_id)
-        _write_batch(valid.select(*USAGE_KEY).distinct(), claims_path, batch_id)
+        _write_batch(valid.select(*USAGE_KEY).distinct().sortWithinPartitions("service_date"), claims_path, batch_id)
 
     _run(source, process, checkpoint)
     return spark.read.schema(catalog.TABLES["service_usage"].schema).parquet(stored_path).select(*cols)
