@@ -24,6 +24,7 @@ from civitas.functions.columns import (
     normalised_text,
     service_prices,
 )
+from civitas.functions.ordered import sequence_within
 
 VALUE = "decimal(22,2)"
 HISTORY_START = _dt.date(2018, 1, 1)  # first real service date; earlier dates are placeholders
@@ -71,13 +72,18 @@ def busiest_days(usage: DataFrame, k: int = 3) -> DataFrame:
 
 
 def client_history(usage: DataFrame) -> DataFrame:
-    """Each client's uses in order, with visit number and days since the previous use."""
+    """Each client's uses in order, with visit number and days since the previous use.
+
+    The ordering is split by service month (see ``sequence_within``), so a
+    client with a huge history is numbered by many tasks.
+    """
     uses = usage.select(*USAGE_KEY).where(all_set(USAGE_KEY)).distinct()
-    w = Window.partitionBy("oib").orderBy("service_date", "employee_id", "service_id", "institution_id")
-    return uses.select(
+    seq = sequence_within(uses, ["oib"], month_start("service_date"),
+                          ["service_date", "employee_id", "service_id", "institution_id"], ["service_date"])
+    return seq.select(
         "oib", "service_date", "employee_id", "service_id", "institution_id",
-        F.row_number().over(w).alias("visit_number"),
-        F.datediff("service_date", F.lag("service_date").over(w)).alias("days_since_previous"))
+        F.col("position").cast("int").alias("visit_number"),
+        F.datediff("service_date", "prev_service_date").alias("days_since_previous"))
 
 
 def monthly_running_value(usage: DataFrame, service: DataFrame) -> DataFrame:
@@ -136,8 +142,10 @@ def new_vs_returning_clients(usage: DataFrame) -> DataFrame:
     visits = (usage.where(F.col("institution_id").isNotNull() & F.col("oib").isNotNull()
                           & (F.col("service_date") >= F.lit(HISTORY_START)))
               .select("institution_id", "oib", month_start("service_date").alias("month")).distinct())
-    first = F.min("month").over(Window.partitionBy("institution_id", "oib"))
-    return (visits.withColumn("first_month", first)
+    # An aggregate plus a join, not a window: a hot client is pre-aggregated, and
+    # adaptive execution splits skewed join partitions.
+    first = visits.groupBy("institution_id", "oib").agg(F.min("month").alias("first_month"))
+    return (visits.join(first, ["institution_id", "oib"], "inner")
             .groupBy("institution_id", "month")
             .agg(F.count_if(F.col("month") == F.col("first_month")).alias("new_clients"),
                  F.count_if(F.col("month") > F.col("first_month")).alias("returning_clients")))
@@ -147,7 +155,8 @@ def cohort_retention(usage: DataFrame) -> DataFrame:
     """Clients by month of first use anywhere, and how many of them are active in each later month."""
     active = (usage.where(F.col("oib").isNotNull() & (F.col("service_date") >= F.lit(HISTORY_START)))
               .select("oib", month_start("service_date").alias("month")).distinct())
-    with_cohort = active.withColumn("cohort", F.min("month").over(Window.partitionBy("oib")))
+    cohorts = active.groupBy("oib").agg(F.min("month").alias("cohort"))
+    with_cohort = active.join(cohorts, "oib", "inner")
     counts = (with_cohort.groupBy("cohort", F.months_between("month", "cohort").cast("int").alias("months_after"))
               .agg(F.count(F.lit(1)).alias("active")))
     size = F.max(F.when(F.col("months_after") == 0, F.col("active"))).over(Window.partitionBy("cohort"))
@@ -170,9 +179,9 @@ def insurance_switches(usage: DataFrame) -> DataFrame:
     rows = (usage.where(F.col("oib").isNotNull() & F.col("service_date").isNotNull()
                         & F.col("insurance").isNotNull())
             .select("oib", "service_date", "received_at", normalised_text("insurance").alias("ins")))
-    w = Window.partitionBy("oib").orderBy("service_date", "received_at", "ins")
-    prev = F.lag("ins").over(w)
-    flagged = rows.withColumn("switch", prev.isNotNull() & (prev != F.col("ins")))
+    seq = sequence_within(rows, ["oib"], month_start("service_date"), ["service_date", "received_at", "ins"],
+                          ["ins"])
+    flagged = seq.withColumn("switch", F.col("prev_ins").isNotNull() & (F.col("prev_ins") != F.col("ins")))
     return (flagged.groupBy("oib")
             .agg(F.count_if("switch").alias("switches"),
                  F.min(F.when(F.col("switch"), F.col("service_date"))).alias("first_switch_date"),
@@ -200,8 +209,9 @@ def visit_gap_percentiles(usage: DataFrame, accuracy: int = 10_000) -> DataFrame
     visits = (usage.select("institution_id", "oib", "service_date")
               .where(F.col("institution_id").isNotNull() & F.col("oib").isNotNull()
                      & F.col("service_date").isNotNull()).distinct())
-    w = Window.partitionBy("institution_id", "oib").orderBy("service_date")
-    gaps = (visits.select("institution_id", F.datediff("service_date", F.lag("service_date").over(w)).alias("gap"))
+    seq = sequence_within(visits, ["institution_id", "oib"], month_start("service_date"), ["service_date"],
+                          ["service_date"])
+    gaps = (seq.select("institution_id", F.datediff("service_date", "prev_service_date").alias("gap"))
             .where(F.col("gap").isNotNull()))
     q = F.percentile_approx("gap", [0.5, 0.9], accuracy)
     return (gaps.groupBy("institution_id")

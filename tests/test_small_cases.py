@@ -169,3 +169,17 @@ def test_snapshot_round_trip(spark, small_dir):
         assert back[name].exceptAll(df).count() == 0 and df.exceptAll(back[name]).count() == 0
     with pytest.raises(snapshot.IncompleteSnapshot):
         snapshot.read_snapshot(spark, storage.fresh_dir(spark, "never_written"))
+
+
+def test_sequence_within_matches_a_plain_window(spark):
+    from pyspark.sql import Window
+    from civitas.functions.ordered import sequence_within
+    # One hot client spread over many months, plus a small one; dates repeat inside a month.
+    rows = [(1, D(2020, 1 + i % 12, 1 + i % 3), i) for i in range(300)] + [(2, D(2021, 5, 5), 1), (2, D(2021, 5, 5), 2)]
+    df = spark.createDataFrame(rows, "oib long, d date, k long")
+    got = sequence_within(df, ["oib"], F.trunc("d", "month"), ["d", "k"], ["d", "k"])
+    w = Window.partitionBy("oib").orderBy("d", "k")
+    want = df.select("oib", "d", "k", F.row_number().over(w).alias("position"),
+                     F.lag("d").over(w).alias("prev_d"), F.lag("k").over(w).alias("prev_k"))
+    cols = ["oib", "d", "k", "position", "prev_d", "prev_k"]
+    assert got.select(*cols).exceptAll(want).count() == 0 and want.exceptAll(got.select(*cols)).count() == 0
