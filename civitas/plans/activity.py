@@ -209,9 +209,10 @@ def visit_gap_percentiles(usage: DataFrame, accuracy: int = 10_000) -> DataFrame
     visits = (usage.select("institution_id", "oib", "service_date")
               .where(F.col("institution_id").isNotNull() & F.col("oib").isNotNull()
                      & F.col("service_date").isNotNull()).distinct())
-    seq = sequence_within(visits, ["institution_id", "oib"], month_start("service_date"), ["service_date"],
-                          ["service_date"])
-    gaps = (seq.select("institution_id", F.datediff("service_date", "prev_service_date").alias("gap"))
+    # A client-institution pair has at most one visit per calendar day, so this
+    # window's groups are bounded by the number of days, however hot the pair.
+    w = Window.partitionBy("institution_id", "oib").orderBy("service_date")
+    gaps = (visits.select("institution_id", F.datediff("service_date", F.lag("service_date").over(w)).alias("gap"))
             .where(F.col("gap").isNotNull()))
     q = F.percentile_approx("gap", [0.5, 0.9], accuracy)
     return (gaps.groupBy("institution_id")
