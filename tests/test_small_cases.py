@@ -183,3 +183,21 @@ def test_sequence_within_matches_a_plain_window(spark):
                      F.lag("d").over(w).alias("prev_d"), F.lag("k").over(w).alias("prev_k"))
     cols = ["oib", "d", "k", "position", "prev_d", "prev_k"]
     assert got.select(*cols).exceptAll(want).count() == 0 and want.exceptAll(got.select(*cols)).count() == 0
+
+
+def test_cluster_settings_apply_to_a_builder():
+    from pyspark.sql import SparkSession
+    from civitas import settings
+
+    class Recorder:
+        def __init__(self):
+            self.conf = {}
+
+        def config(self, k, v):
+            self.conf[k] = v
+            return self
+
+    rec = settings.apply(Recorder(), {"spark.sql.shuffle.partitions": "8"})
+    assert rec.conf["spark.sql.adaptive.enabled"] == "true"
+    assert rec.conf["spark.sql.shuffle.partitions"] == "8"
+    assert SparkSession is not None
