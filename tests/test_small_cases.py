@@ -186,7 +186,6 @@ def test_sequence_within_matches_a_plain_window(spark):
 
 
 def test_cluster_settings_apply_to_a_builder():
-    from pyspark.sql import SparkSession
     from civitas import settings
 
     class Recorder:
@@ -200,4 +199,3 @@ def test_cluster_settings_apply_to_a_builder():
     rec = settings.apply(Recorder(), {"spark.sql.shuffle.partitions": "8"})
     assert rec.conf["spark.sql.adaptive.enabled"] == "true"
     assert rec.conf["spark.sql.shuffle.partitions"] == "8"
-    assert SparkSession is not None
