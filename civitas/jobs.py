@@ -97,6 +97,15 @@ def shared_emails(spark, tables_dir):
     return reports.shared_emails(_db(spark, tables_dir, "client")["client"])
 
 
+def registration_coverage(spark, tables_dir):
+    db = _db(spark, tables_dir, "institution_client", "service_usage")
+    return reports.registration_coverage(db["institution_client"], db["service_usage"])
+
+
+def weekday_profile(spark, tables_dir):
+    return reports.weekday_profile(_db(spark, tables_dir, "service_usage")["service_usage"])
+
+
 def insurance_variants(spark, tables_dir):
     return reports.insurance_variants(_db(spark, tables_dir, "service_usage")["service_usage"])
 

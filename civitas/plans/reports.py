@@ -328,6 +328,23 @@ def usage_copies(usage: DataFrame) -> DataFrame:
         F.count_if(F.col("insurances") > 1).alias("insurance_conflicts"))
 
 
+
+def registration_coverage(institution_client: DataFrame, usage: DataFrame) -> DataFrame:
+    """Per institution: clients registered only, served only, and both registered and served."""
+    pairs = registered_vs_served(institution_client, usage)
+    return pairs.groupBy("institution_id").agg(
+        F.count_if(F.col("status") == "registered_only").alias("registered_only"),
+        F.count_if(F.col("status") == "served_only").alias("served_only"),
+        F.count_if(F.col("status") == "both").alias("both"))
+
+
+def weekday_profile(usage: DataFrame) -> DataFrame:
+    """Uses and distinct clients per institution and ISO weekday (1 Monday to 7 Sunday), for staffing."""
+    return (distinct_uses(usage).where(F.col("service_date").isNotNull())
+            .groupBy("institution_id", (F.weekday("service_date") + 1).cast("int").alias("weekday"))
+            .agg(F.count(F.lit(1)).alias("uses"), F.countDistinct("oib").alias("clients")))
+
+
 # DuckDB statements of what each report returns, over the tables as views.
 
 _USES = ("uses AS (SELECT DISTINCT service_date, oib, employee_id, service_id, institution_id, insurance "
@@ -536,3 +553,20 @@ SELECT institution_id, month, sum(n), sum(n) - sum(arrivals), sum(arrivals) - su
        count(*) FILTER (WHERE insurances > 1)
 FROM k GROUP BY 1, 2
 """
+
+REGISTRATION_COVERAGE_SQL = """
+WITH r AS (SELECT DISTINCT institution_id, oib FROM institution_client
+           WHERE institution_id IS NOT NULL AND oib IS NOT NULL),
+s AS (SELECT DISTINCT institution_id, oib FROM service_usage WHERE institution_id IS NOT NULL AND oib IS NOT NULL)
+SELECT coalesce(r.institution_id, s.institution_id) AS institution_id,
+       count(*) FILTER (WHERE s.oib IS NULL), count(*) FILTER (WHERE r.oib IS NULL),
+       count(*) FILTER (WHERE r.oib IS NOT NULL AND s.oib IS NOT NULL)
+FROM r FULL OUTER JOIN s ON r.institution_id = s.institution_id AND r.oib = s.oib
+GROUP BY 1
+"""
+
+WEEKDAY_PROFILE_SQL = f"""
+WITH {_USES}
+SELECT institution_id, CAST(isodow(service_date) AS INTEGER), count(*), count(DISTINCT oib)
+FROM uses WHERE service_date IS NOT NULL GROUP BY 1, 2
+"""
