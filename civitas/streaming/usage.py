@@ -16,6 +16,8 @@ batch boundaries fall.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,9 +34,33 @@ def usage_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1)
             .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+def _write_batch(df: DataFrame, path: str, batch_id: int, by_month: bool = False) -> None:
+    """Write one micro-batch's rows into its own batch-id partition, replacing an earlier attempt.
+
+    With ``by_month`` the rows are also partitioned by service month first, so
+    readers that need only some months prune whole folders.
+    """
+    out = df.withColumn("batch_id", F.lit(batch_id))
+    parts = ["batch_id"]
+    if by_month:
+        out = out.withColumn("service_month", F.trunc("service_date", "month"))
+        parts = ["service_month", "batch_id"]
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
+
+
+def _earlier_keys(spark: SparkSession, path: str, batch_id: int, lo, hi) -> DataFrame:
+    """Keys stored by earlier micro-batches with a service date in [lo, hi]; whole months are pruned."""
+    schema = ("oib long, employee_id long, service_id long, institution_id long, service_date date, "
+              "service_month date, batch_id long")
+    try:
+        keys = spark.read.schema(schema).parquet(path)
+    except Exception:
+        keys = spark.createDataFrame([], schema)
+    month_lo = F.trunc(F.lit(lo).cast("date"), "month")
+    return (keys.where((F.col("batch_id") < batch_id) & (F.col("service_month") >= month_lo)
+                       & (F.col("service_month") <= F.lit(hi).cast("date"))
+                       & F.col("service_date").between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
+            .drop("service_month", "batch_id"))
 
 
 def _earlier(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
@@ -86,7 +112,6 @@ def daily_usage_stream(spark: SparkSession, source: DataFrame, service: DataFram
     """
     prices = service_prices(service)
     keys_path, daily_path, state_path = f"{out_dir}/keys", f"{out_dir}/daily", f"{out_dir}/state"
-    key_schema = "oib long, employee_id long, service_id long, institution_id long, service_date date"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
@@ -98,12 +123,14 @@ def daily_usage_stream(spark: SparkSession, source: DataFrame, service: DataFram
                             | (F.col("service_date") >= F.date_sub("prev_max", late_days)))
         keys = kept.select(*USAGE_KEY).distinct()
         if floor_date is not None:
-            stored = (_earlier(s, keys_path, batch_id, key_schema)
-                      .where(F.col("service_date") >= F.date_sub(F.lit(floor_date).cast("date"), late_days)))
+            # A kept row is at most late_days older than the floor, and no stored
+            # key is newer than the floor, so only that window can match.
+            lo = floor_date - _dt.timedelta(days=late_days)
+            stored = _earlier_keys(s, keys_path, batch_id, lo, floor_date)
             cond = [keys[c].eqNullSafe(stored[c]) for c in USAGE_KEY]
             keys = keys.join(stored, cond, "left_anti")
         keys = keys.checkpoint()
-        _write_batch(keys, keys_path, batch_id)
+        _write_batch(keys, keys_path, batch_id, by_month=True)
         daily = (keys.join(prices, SERVICE_KEY, "left").groupBy("institution_id", "service_date")
                  .agg(F.count(F.lit(1)).alias("uses"), F.sum("price").cast(VALUE).alias("list_value")))
         _write_batch(daily, daily_path, batch_id)
@@ -136,7 +163,6 @@ def usage_stream_ingest(spark: SparkSession, source: DataFrame, client: DataFram
     """
     cols = catalog.TABLES["service_usage"].column_names
     stored_path, rejects_path, claims_path = f"{out_dir}/stored", f"{out_dir}/quarantine", f"{out_dir}/claims"
-    key_schema = "oib long, employee_id long, service_id long, institution_id long, service_date date"
     clients = client.select("oib").distinct().withColumn("_client", F.lit(True))
     staff = employee.select("employee_id").distinct().withColumn("_employee", F.lit(True))
     services = service.select(*SERVICE_KEY).distinct().withColumn("_service", F.lit(True))
@@ -158,11 +184,9 @@ def usage_stream_ingest(spark: SparkSession, source: DataFrame, client: DataFram
         at_first = (valid.join(firsts, USAGE_KEY, "inner").where(F.col("received_at") == F.col("_first"))
                     .groupBy(*USAGE_KEY).agg(F.count(F.lit(1)).alias("_tied")))
         # Only claims inside the batch's date range can match; claims are stored
-        # sorted by date, so Parquet statistics skip the rest of the history.
+        # by service month, so the rest of the history is pruned by folder.
         lo, hi = valid.agg(F.min("service_date"), F.max("service_date")).first()
-        claimed = (_earlier(s, claims_path, batch_id, key_schema)
-                   .where(F.col("service_date").between(F.lit(lo), F.lit(hi)))
-                   .drop("batch_id").withColumn("_claimed", F.lit(True)))
+        claimed = _earlier_keys(s, claims_path, batch_id, lo, hi).withColumn("_claimed", F.lit(True))
         judged = (rows.join(firsts.select(*USAGE_KEY, "_first"), USAGE_KEY, "left")
                   .join(at_first, USAGE_KEY, "left").join(claimed, USAGE_KEY, "left"))
         reasons = F.when(F.size("_invalid") > 0, F.col("_invalid")).otherwise(F.array_compact(F.array(
@@ -173,7 +197,7 @@ def usage_stream_ingest(spark: SparkSession, source: DataFrame, client: DataFram
         judged = judged.withColumn("reasons", reasons).select(*cols, "reasons").checkpoint()
         _write_batch(judged.where(F.size("reasons") == 0).select(*cols), stored_path, batch_id)
         _write_batch(judged.where(F.size("reasons") > 0), rejects_path, batch_id)
-        _write_batch(valid.select(*USAGE_KEY).distinct().sortWithinPartitions("service_date"), claims_path, batch_id)
+        _write_batch(valid.select(*USAGE_KEY).distinct(), claims_path, batch_id, by_month=True)
 
     _run(source, process, checkpoint)
     return spark.read.schema(catalog.TABLES["service_usage"].schema).parquet(stored_path).select(*cols)
