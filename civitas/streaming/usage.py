@@ -178,15 +178,13 @@ def usage_stream_ingest(spark: SparkSession, source: DataFrame, client: DataFram
             F.when(all_set(SERVICE_KEY) & F.col("_service").isNull(), F.lit("orphan:service"))))
         rows = rows.withColumn("_invalid", invalid).drop("_client", "_employee", "_service")
         valid = rows.where(F.size("_invalid") == 0)
-        firsts = valid.groupBy(*USAGE_KEY).agg(
-            F.min("received_at").alias("_first"),
-            F.count_if(F.lit(True)).alias("_rows"))
+        firsts = valid.groupBy(*USAGE_KEY).agg(F.min("received_at").alias("_first"))
         at_first = (valid.join(firsts, USAGE_KEY, "inner").where(F.col("received_at") == F.col("_first"))
                     .groupBy(*USAGE_KEY).agg(F.count(F.lit(1)).alias("_tied")))
         # Only claims inside the batch's date range can match; claims are stored
         # by service month, so the rest of the history is pruned by folder.
         lo, hi = valid.agg(F.min("service_date"), F.max("service_date")).first()
-        claimed = _earlier_keys(s, claims_path, batch_id, lo, hi).withColumn("_claimed", F.lit(True))
+        claimed = _earlier_keys(s, claims_path, batch_id, lo, hi).distinct().withColumn("_claimed", F.lit(True))
         judged = (rows.join(firsts.select(*USAGE_KEY, "_first"), USAGE_KEY, "left")
                   .join(at_first, USAGE_KEY, "left").join(claimed, USAGE_KEY, "left"))
         reasons = F.when(F.size("_invalid") > 0, F.col("_invalid")).otherwise(F.array_compact(F.array(
@@ -197,7 +195,9 @@ def usage_stream_ingest(spark: SparkSession, source: DataFrame, client: DataFram
         judged = judged.withColumn("reasons", reasons).select(*cols, "reasons").checkpoint()
         _write_batch(judged.where(F.size("reasons") == 0).select(*cols), stored_path, batch_id)
         _write_batch(judged.where(F.size("reasons") > 0), rejects_path, batch_id)
-        _write_batch(valid.select(*USAGE_KEY).distinct(), claims_path, batch_id, by_month=True)
+        # Claims grow only by keys no earlier micro-batch has claimed.
+        new_claims = valid.select(*USAGE_KEY).distinct().join(claimed.select(*USAGE_KEY), USAGE_KEY, "left_anti")
+        _write_batch(new_claims, claims_path, batch_id, by_month=True)
 
     _run(source, process, checkpoint)
     return spark.read.schema(catalog.TABLES["service_usage"].schema).parquet(stored_path).select(*cols)
