@@ -69,6 +69,11 @@ def county_usage(spark, tables_dir):
     return reports.county_usage(db["service_usage"], db["institution"], db["site"])
 
 
+def site_usage(spark, tables_dir):
+    db = _db(spark, tables_dir, "service_usage", "institution", "site")
+    return reports.site_usage(db["service_usage"], db["institution"], db["site"])
+
+
 def staff_tenure(spark, tables_dir):
     return reports.staff_tenure(_db(spark, tables_dir, "employee")["employee"])
 

@@ -345,6 +345,21 @@ def weekday_profile(usage: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("uses"), F.countDistinct("oib").alias("clients")))
 
 
+
+def site_usage(usage: DataFrame, institution: DataFrame, site: DataFrame) -> DataFrame:
+    """Uses, clients and institutions per existing site, through the sites each institution lists.
+
+    Counts only: a use counts once at every site of its institution, so money
+    summed over sites would be counted several times.
+    """
+    inst_site = (institution_sites(institution)
+                 .join(site.select("location_id").distinct(), "location_id", "left_semi"))
+    return (distinct_uses(usage).join(inst_site, "institution_id", "inner")
+            .groupBy("location_id").agg(F.count(F.lit(1)).alias("uses"),
+                                        F.countDistinct("oib").alias("clients"),
+                                        F.countDistinct("institution_id").alias("institutions")))
+
+
 # DuckDB statements of what each report returns, over the tables as views.
 
 _USES = ("uses AS (SELECT DISTINCT service_date, oib, employee_id, service_id, institution_id, insurance "
@@ -570,3 +585,10 @@ WITH {_USES}
 SELECT institution_id, CAST(isodow(service_date) AS INTEGER), count(*), count(DISTINCT oib)
 FROM uses WHERE service_date IS NOT NULL GROUP BY 1, 2
 """
+
+SITE_USAGE_SQL = f"""
+WITH {_USES}, {_SITE_PAIRS},
+p AS (SELECT * FROM pairs WHERE location_id IN (SELECT location_id FROM site))
+SELECT p.location_id, count(*), count(DISTINCT u.oib), count(DISTINCT u.institution_id)
+FROM uses u JOIN p ON p.institution_id = u.institution_id GROUP BY 1
+"""
