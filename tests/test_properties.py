@@ -55,3 +55,23 @@ def test_latest_per_key_matches_brute_force(spark, rows):
         if key not in want or rank > want[key][0]:
             want[key] = (rank, r)
     assert got == {k: v[1] for k, v in want.items()}
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(row, min_size=1, max_size=25))
+def test_key_violations_match_brute_force(spark, rows):
+    from civitas.operators import integrity
+    df = spark.createDataFrame(rows, catalog.TABLES["service_usage"].schema)
+    got = {(r.row_key): (r.rows, r.distinct_rows) for r in integrity.key_violations({"service_usage": df}).collect()}
+    want = {}
+    groups = {}
+    for r in rows:
+        key = (r[1], r[2], r[3], r[4], r[0])
+        if any(v is None for v in key):
+            continue
+        groups.setdefault(key, []).append(r)
+    for key, rs in groups.items():
+        if len(rs) > 1:
+            text = "/".join(str(v) if not isinstance(v, dt.date) else v.isoformat() for v in key)
+            want[text] = (len(rs), len(set(rs)))
+    assert got == want
