@@ -75,3 +75,25 @@ def test_key_violations_match_brute_force(spark, rows):
             text = "/".join(str(v) if not isinstance(v, dt.date) else v.isoformat() for v in key)
             want[text] = (len(rs), len(set(rs)))
     assert got == want
+
+
+arrival = st.tuples(
+    st.one_of(st.none(), st.integers(0, 9).map(lambda d: DAY0 + dt.timedelta(days=d))),
+    st.integers(0, 7).map(lambda m: T0 + dt.timedelta(minutes=37 * m)),
+)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(arrival, min_size=1, max_size=30), st.one_of(st.none(), st.integers(0, 9)))
+def test_latest_earlier_date_matches_brute_force(spark, rows, floor_days):
+    from civitas.streaming.usage import latest_earlier_date
+    floor = None if floor_days is None else DAY0 + dt.timedelta(days=floor_days)
+    df = spark.createDataFrame([(i, d, t) for i, (d, t) in enumerate(rows)],
+                               "i long, service_date date, received_at timestamp")
+    got = {r.i: r.prev_max for r in latest_earlier_date(df, floor).collect()}
+    want = {}
+    for i, (d, t) in enumerate(rows):
+        earlier = [d2 for d2, t2 in rows if t2 < t and d2 is not None]
+        candidates = earlier + ([floor] if floor is not None else [])
+        want[i] = max(candidates) if candidates else None
+    assert got == want
