@@ -97,3 +97,25 @@ def test_latest_earlier_date_matches_brute_force(spark, rows, floor_days):
         candidates = earlier + ([floor] if floor is not None else [])
         want[i] = max(candidates) if candidates else None
     assert got == want
+
+
+client_row = st.tuples(st.integers(1, 6), st.one_of(st.none(), st.sampled_from(["Ana", "Ivo"])),
+                       st.sampled_from(["Horvat", "Kovač"]), st.one_of(st.none(), st.sampled_from(["a@x.hr", "A@x.hr "])))
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(client_row, max_size=12), st.lists(client_row, max_size=12))
+def test_checked_upsert_contract_and_idempotence(spark, stored_rows, batch_rows):
+    schema = catalog.TABLES["client"].schema
+    stored, batch = spark.createDataFrame(stored_rows, schema), spark.createDataFrame(batch_rows, schema)
+    required = ["oib", "first_name", "last_name"]
+    new, _ = changes.checked_upsert(stored, batch, "client", required)
+    distinct_batch = set(batch_rows)
+    per_oib = {}
+    for r in distinct_batch:
+        per_oib[r[0]] = per_oib.get(r[0], 0) + 1
+    valid = {r for r in distinct_batch if per_oib[r[0]] == 1 and r[1] is not None and r[2] is not None}
+    want = sorted([r for r in stored_rows if r[0] not in {v[0] for v in valid}] + list(valid), key=repr)
+    assert sorted(map(tuple, new.collect()), key=repr) == want
+    again, _ = changes.checked_upsert(new, batch, "client", required)
+    assert sorted(map(tuple, again.collect()), key=repr) == want
