@@ -119,3 +119,29 @@ def test_checked_upsert_contract_and_idempotence(spark, stored_rows, batch_rows)
     assert sorted(map(tuple, new.collect()), key=repr) == want
     again, _ = changes.checked_upsert(new, batch, "client", required)
     assert sorted(map(tuple, again.collect()), key=repr) == want
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(client_row, max_size=12), st.lists(client_row, max_size=12))
+def test_snapshot_diff_matches_brute_force(spark, old_rows, new_rows):
+    schema = "oib long, first_name string, last_name string, email string"
+    old, new = spark.createDataFrame(old_rows, schema), spark.createDataFrame(new_rows, schema)
+    got = {r.oib: (r.change, list(r.changed_columns))
+           for r in changes.snapshot_diff(old, new, ["oib"], ["first_name", "last_name", "email"]).collect()}
+    names = ["first_name", "last_name", "email"]
+    want = {}
+    for oib in {r[0] for r in old_rows} | {r[0] for r in new_rows}:
+        o = {r for r in old_rows if r[0] == oib}
+        n = {r for r in new_rows if r[0] == oib}
+        if len(o) > 1 or len(n) > 1:
+            want[oib] = ("ambiguous", [])
+        elif not o:
+            want[oib] = ("added", [])
+        elif not n:
+            want[oib] = ("removed", [])
+        else:
+            (a,), (b,) = o, n
+            diff = sorted(c for c, x, y in zip(names, a[1:], b[1:]) if x != y)
+            if diff:
+                want[oib] = ("changed", diff)
+    assert got == want
