@@ -145,3 +145,19 @@ def test_snapshot_diff_matches_brute_force(spark, old_rows, new_rows):
             if diff:
                 want[oib] = ("changed", diff)
     assert got == want
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 3), st.integers(0, 120), st.integers(0, 3)), min_size=1, max_size=40,
+                unique=True))
+def test_sequence_within_matches_a_single_window(spark, rows):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from civitas.functions.ordered import sequence_within
+    df = spark.createDataFrame([(g, DAY0 + dt.timedelta(days=d), k) for g, d, k in rows], "g long, d date, k long")
+    got = sequence_within(df, ["g"], F.trunc("d", "month"), ["d", "k"], ["d", "k"]).select(
+        "g", "d", "k", "position", "prev_d", "prev_k")
+    w = Window.partitionBy("g").orderBy("d", "k")
+    want = df.select("g", "d", "k", F.row_number().over(w).alias("position"),
+                     F.lag("d").over(w).alias("prev_d"), F.lag("k").over(w).alias("prev_k"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
