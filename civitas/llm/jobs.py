@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitas.llm import language, mixing, packing, quality, simhash
+from civitas.llm import hnsw, language, mixing, ngrams, packing, quality, simhash, urls
 from civitas.llm.text import held_out, stored
 
 ROWS_PER_SHARD = 5000
@@ -60,3 +60,31 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language.fit_languages(docs.filter("not held_out"))
     return (language.identify_languages(docs.select("doc_id", "held_out", "text"), model)
             .select("doc_id", "held_out", "lang_pred", "score", "languages"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    rows = _table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return hnsw.search_index(hnsw.build_index(rows), rows.filter("vec_id % 20 = 0"))
+
+
+# Hosts and paths that are allowed or blocked with all hosts below them.
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the URL of every page is allowed or blocked, and by which rule."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return urls.judge_urls(_table(spark, tables_dir, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document under a model of six sevenths of them."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", held_out(F.col("doc_id"), 7, 2).alias("held_out"), "text")
+    return ngrams.score_texts(docs, ngrams.count_ngrams(docs.filter("not held_out")))
