@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitas.llm import hnsw, language, mixing, ngrams, packing, quality, simhash, urls
+from civitas.llm import grading, hnsw, language, mixing, ngrams, packing, quality, simhash, urls
 from civitas.llm.text import held_out, stored
 
 ROWS_PER_SHARD = 5000
@@ -88,3 +88,11 @@ def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log10 probability of every document under a model of six sevenths of them."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", held_out(F.col("doc_id"), 7, 2).alias("held_out"), "text")
     return ngrams.score_texts(docs, ngrams.count_ngrams(docs.filter("not held_out")))
+
+
+def document_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected grade of every document, learned from the labelled ones: 0 toxic, 1 poor, 2 good."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
+    labels = _table(spark, tables_dir, "labels").select("doc_id", grade.alias("grade"))
+    return grading.grade_texts(docs, grading.fit_grades(docs.join(labels, "doc_id"), 3)).drop("text")

@@ -12,27 +12,64 @@ n-grams meet.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import functools
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civitas.llm.text import stored
 
-BASE, PROBES, BITS_PER_ITEM = 1.25, 6, 9
+BASE, PROBES, BITS_PER_ITEM = 1.4, 6, 9
 LEVELS = np.unique(np.ceil(BASE ** np.arange(200)))
-START, END = np.uint64(1), np.uint64(2)
-CHUNK_TOKENS = 2_000_000
+START = np.uint64(1)
+CHUNK_BYTES = 4_000_000
 
+# Each byte's random number in ASCII lower case; word gaps have none. Byte 255
+# occurs in no UTF-8 text and stands for the end of one.
+_BYTES = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64)
+_BYTES[65:91] = _BYTES[97:123]
+_BYTES[[9, 10, 11, 12, 13, 32]] = 0
+_FACTOR = 0x9E3779B97F4A7C15
 
-def tokens(text: str | None) -> np.ndarray:
-    """64-bit hashes of the words in ASCII lower case, then of the end."""
-    found = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    return np.array([*map(xxhash.xxh3_64_intdigest, found), END], np.uint64)
+
+@functools.lru_cache(maxsize=2)
+def _powers(factor: int, length: int) -> np.ndarray:
+    return np.multiply.accumulate(np.full(length, factor, np.uint64))
+
+
+def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words and ends of some texts, and the place where each text starts.
+
+    A word's hash is the polynomial of its bytes' numbers, taken from running
+    sums over the whole buffer.
+    """
+    buffer = b"".join(part for t in texts for part in ((t or "").encode("utf-8", "surrogatepass"), b" \xff "))
+    numbers = _BYTES[np.frombuffer(b" " + buffer, np.uint8)]
+    length = 1 << (len(numbers) - 1).bit_length()
+    gap = numbers == 0
+    start, stop = np.flatnonzero(gap[:-1] & ~gap[1:]), np.flatnonzero(~gap[:-1] & gap[1:])
+    sums = np.cumsum(numbers * _powers(_FACTOR, length)[: len(numbers)])
+    words = (sums[stop] - sums[start]) * _powers(pow(_FACTOR, -1, 1 << 64), length)[start]
+    words ^= words >> np.uint64(32)
+    ends = np.flatnonzero(np.frombuffer(buffer, np.uint8)[start] == 255)
+    return words, np.concatenate([[0], ends[:-1] + 1])
+
+
+def chunks(texts: Iterable[str | None]) -> Iterator[list[str | None]]:
+    """The texts in lists of a bounded total length, or of one text."""
+    found, size = [], 0
+    for text in texts:
+        found.append(text)
+        size += len(text or "")
+        if size > CHUNK_BYTES:
+            yield found
+            found, size = [], 0
+    if found:
+        yield found
 
 
 def pairs(before: np.ndarray, after: np.ndarray) -> np.ndarray:
@@ -108,9 +145,8 @@ def count_ngrams(texts: DataFrame, text: str = "text", *, heavy_words: int = 1_0
         first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]])[: len(grams)])
         return grams[first], np.add.reduceat(counts, first) if len(first) else counts
 
-    def partial(found: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        words = np.concatenate(found)
-        first = np.cumsum([0, *map(len, found[:-1])])
+    def partial(texts: list[str | None]) -> Iterator[pa.RecordBatch]:
+        words, first = tokens(texts)
         for kind, grams in enumerate((words, pairs(_before(words, first), words))):
             grams, counts = np.unique(grams, return_counts=True)
             part = (grams % np.uint64(parts)).astype(np.int64)
@@ -123,16 +159,8 @@ def count_ngrams(texts: DataFrame, text: str = "text", *, heavy_words: int = 1_0
                 "counts": pa.array([counts[i].astype(np.uint32).tobytes() for _, i in rows], pa.binary())})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, size = [], 0
-        for batch in batches:
-            for value in batch[0]:
-                found.append(tokens(value.as_py()))
-                size += len(found[-1])
-                if size > CHUNK_TOKENS:
-                    yield from partial(found)
-                    found, size = [], 0
-        if found:
-            yield from partial(found)
+        for texts in chunks(value.as_py() for batch in batches for value in batch[0]):
+            yield from partial(texts)
 
     def build(rows: pa.Table) -> pa.Table:
         merged = []
@@ -198,30 +226,26 @@ def score_texts(docs: DataFrame, model: DataFrame, text: str = "text", *, pair_w
     shared = docs.sparkSession.sparkContext.broadcast(counted)
     total = counted.n_tokens + counted.n_words + 1
 
-    def score_chunk(model: CountFilter, found: list[np.ndarray]) -> list[dict]:
+    def score_chunk(model: CountFilter, texts: list[str | None]) -> list[dict]:
         """Many documents at once, so that each level of the filter is asked once for all."""
-        words, first = np.concatenate(found), np.cumsum([0, *map(len, found[:-1])])
+        words, first = tokens(texts)
         distinct, place = np.unique(words, return_inverse=True)
-        exact, about = model.exact(distinct)[place], model.counts(distinct)
-        alone = ((about + 1) / total)[place]
-        seen = np.concatenate([[0], about[place][:-1]])
+        exact, about = model.exact(distinct)[place], model.counts(distinct)[place]
+        alone = (about + 1) / total
         # A document's first word follows a start, of which there are as many as ends.
-        seen[first] = about[np.searchsorted(distinct, END)]
-        both = np.minimum(model.counts(pairs(_before(words, first), words)), seen)
+        seen = np.concatenate([about[-1:], about[:-1]])
+        both, where = np.unique(pairs(_before(words, first), words), return_inverse=True)
+        both = np.minimum(model.counts(both)[where], seen)
         chance = np.where(seen > 0, pair_weight * both / np.maximum(seen, 1) + (1 - pair_weight) * alone, alone)
-        sums = (np.add.reduceat(x, first).tolist() for x in ((exact > 0).astype(np.int64), np.log10((exact + 1) / total), np.log10(chance)))
-        return [{"n": len(own), "known": int(known), "base": base, "score": score, "rare": own[~held].view(np.int64)}
-                for own, known, base, score, held in zip(found, *sums, np.split(exact > 0, first[1:]))]
+        sums = (np.add.reduceat(x, first).tolist() for x in
+                (np.ones(len(words), np.int64), (exact > 0).astype(np.int64), np.log10((exact + 1) / total), np.log10(chance)))
+        rare = np.split(words.view(np.int64), first[1:])
+        return [{"n": n, "known": known, "base": base, "score": score, "rare": own[held == 0]}
+                for n, known, base, score, own, held in zip(*sums, rare, np.split(exact, first[1:]))]
 
     @F.arrow_udf("struct<n: bigint, known: bigint, base: double, score: double, rare: array<bigint>>")
     def scores(texts: pa.Array) -> pa.Array:
-        model, rows, found, size = shared.value, [], [], 0
-        for i, value in enumerate(texts):
-            found.append(tokens(value.as_py()))
-            size += len(found[-1])
-            if size > CHUNK_TOKENS or i == len(texts) - 1:
-                rows += score_chunk(model, found)
-                found, size = [], 0
+        rows = [row for chunk in chunks(value.as_py() for value in texts) for row in score_chunk(shared.value, chunk)]
         return pa.array(rows, pa.struct([("n", pa.int64()), ("known", pa.int64()), ("base", pa.float64()),
                                          ("score", pa.float64()), ("rare", pa.list_(pa.int64()))]))
 
