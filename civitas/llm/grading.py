@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civitas.llm.text import small_batches
+
 
 def features(text: str | None, bits: int) -> np.ndarray:
     """Hashed distinct words in ASCII lower case, and their last three characters."""
@@ -85,6 +87,7 @@ def fit_grades(rated: DataFrame, grades_count: int, text: str = "text", grade: s
     grade teach nothing. Features of fewer than ``least_texts`` texts are ignored.
     Without any rated text every grade is equally likely.
     """
+    small_batches(rated)
     rows = rated.select(F.col(text).alias("text"), F.col(grade).cast("int").alias("grade")).filter(
         F.col("text").isNotNull() & F.col("grade").between(0, grades_count - 1))
     share = min(1.0, most_texts / max(1, rows.count()))
@@ -105,6 +108,7 @@ def grade_texts(docs: DataFrame, model: GradeModel, text: str = "text", *, least
 
     A NULL text is graded like an empty one. Rows and other columns stay.
     """
+    small_batches(docs)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("struct<expected: double, top: double>")

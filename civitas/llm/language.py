@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from civitas.llm.text import small_batches
 
 UNKNOWN = "und"
 
@@ -64,6 +65,7 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", *
     power ``bits`` times the number of languages, which ``max_languages`` bounds: more labels
     than that raise an error, since they can't be language names.
     """
+    small_batches(labelled)
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
     bins = 1 << bits
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().limit(max_languages + 1).collect()}
@@ -138,6 +140,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     and any text when nothing was learned, gets 'und', 0 and no languages. Rows
     and other columns stay; columns with the new names are replaced.
     """
+    small_batches(docs)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("array<struct<lang: string, share: double>>")

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civitas.llm.text import stored
+from civitas.llm.text import small_batches, stored
 
 BASE, PROBES, BITS_PER_ITEM = 1.4, 6, 9
 LEVELS = np.unique(np.ceil(BASE ** np.arange(200)))
@@ -137,6 +137,7 @@ def count_ngrams(texts: DataFrame, text: str = "text", *, heavy_words: int = 1_0
     ``filter_bytes``, the least number of times rises until it fits. The
     ``heavy_words`` most frequent words are listed apart from the others.
     """
+    small_batches(texts)
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -222,6 +223,7 @@ def score_texts(docs: DataFrame, model: DataFrame, text: str = "text", *, pair_w
     (words and pairs from the filter), both log10 probabilities. ``pair_weight``
     is the share of the pair's probability in the mix. A NULL text is an end.
     """
+    small_batches(docs)
     counted = load_filter(model)
     shared = docs.sparkSession.sparkContext.broadcast(counted)
     total = counted.n_tokens + counted.n_words + 1

@@ -21,6 +21,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from civitas.llm.text import small_batches
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
@@ -35,7 +36,7 @@ class TokenCache(dict):
     surrounds them; texts with such a run after a blank are encoded whole.
     """
 
-    def __init__(self, ranks: dict[bytes, int], most: int = 400_000):
+    def __init__(self, ranks: dict[bytes, int], most: int = 200_000):
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks,
                                           special_tokens={END_OF_TEXT: len(ranks)})
         self.most = most
@@ -73,6 +74,7 @@ def tokenize(docs: DataFrame, ranks_path: str, text: str = "text", *, capacity:
     are cut, so that all pieces but the first have that length. ``ids`` are
     little-endian unsigned 32-bit numbers. Other columns are repeated.
     """
+    small_batches(docs)
     with open(ranks_path, "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
 

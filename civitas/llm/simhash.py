@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civitas.llm.graph import connected_components
-from civitas.llm.text import stored
+from civitas.llm.text import small_batches, stored
 
 BITS = 64
 _BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
@@ -47,6 +47,7 @@ def fingerprint(text: str | None, shingle: int) -> int:
 
 def add_fingerprint(docs: DataFrame, text: str = "text", *, shingle: int = 4) -> DataFrame:
     """Add ``simhash`` (LONG), the fingerprint of each whole text; NULL counts as a text without words."""
+    small_batches(docs)
 
     @F.arrow_udf("bigint")
     def fingerprints(texts: pa.Array) -> pa.Array:

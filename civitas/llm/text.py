@@ -36,3 +36,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def held_out(doc_id: Column, parts: int, part: int) -> Column:
     """True for the documents whose checksummed id falls into the part kept from training."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % parts == part, F.lit(False))
+
+
+def small_batches(df: DataFrame, rows: int = 1000) -> None:
+    """Let Python workers get at most ``rows`` rows at a time, since a table's texts can be long."""
+    conf, name = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= rows:
+        conf.set(name, str(rows))
