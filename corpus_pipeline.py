@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from civitas.llm import jobs, language, mixing, packing, quality, simhash
 from civitas.llm.text import stored
 
+# Each shard's token ids are held in memory while it is packed.
+ROWS_PER_SHARD = 2000
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose main language could be told; texts that are NULL or have no letters go.
@@ -48,7 +51,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every piece with its place in the packed sequences."""
     pieces = packing.tokenize(docs.select("doc_id", "text"), jobs.byte_bpe_ranks())
-    return packing.pack(pieces, max(1, docs.count() // jobs.ROWS_PER_SHARD))
+    return packing.pack(pieces, max(1, docs.count() // ROWS_PER_SHARD))
 
 
 STAGES = [
