@@ -26,7 +26,7 @@ from civitas.llm.text import small_batches, stored
 BASE, PROBES, BITS_PER_ITEM = 1.4, 6, 9
 LEVELS = np.unique(np.ceil(BASE ** np.arange(200)))
 START = np.uint64(1)
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 1_000_000
 
 # Each byte's random number in ASCII lower case; word gaps have none. Byte 255
 # occurs in no UTF-8 text and stands for the end of one.
