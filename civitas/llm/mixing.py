@@ -80,7 +80,7 @@ def plan_mix(sized: DataFrame, source: str = "source", *, weights: tuple[float,
             .join(spans, F.col("source").eqNullSafe(F.col("of")) & (F.col("span") == F.col("at"))).drop("of")
             .join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
             .filter("target > 0"))
-    finish = (F.col("pass") * F.col("source_size") + F.col("ahead") + F.col("sent")) / F.col("target")
+    finish = F.try_divide(F.col("pass") * F.col("source_size") + F.col("ahead") + F.col("sent"), F.col("target"))
     slots = min(parts, SMALL_TABLE_ROWS)
     queue = stored(sent.withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1)))).withColumn("finish", finish)
                    .select("source", "key", "pass", "size", "finish", "budget", F.floor(F.col("finish") * slots).alias("range")),

@@ -24,10 +24,10 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 # Each measure with the least spread it is judged by, so that a group in which
 # nearly all texts agree still tolerates small deviations.
 RATIOS: dict[str, tuple[str, float]] = {
-    "chars_per_word": ("word_chars / n_words", 0.75),
-    "symbol_share": ("n_symbols / word_chars", 0.01),
-    "repeated_lines": ("n_dup_lines / n_words", 0.02),
-    "repeated_words": ("n_repeat_words / n_words", 0.05),
+    "chars_per_word": ("try_divide(word_chars, n_words)", 0.75),
+    "symbol_share": ("try_divide(n_symbols, word_chars)", 0.01),
+    "repeated_lines": ("try_divide(n_dup_lines, n_words)", 0.02),
+    "repeated_words": ("try_divide(n_repeat_words, n_words)", 0.05),
 }
 LANG, SOURCE = "_lang", "_source"
 
