@@ -35,7 +35,6 @@ def main(argv=None) -> None:
     spark = settings.apply(SparkSession.builder.appName(f"civitas-{args.job}")).getOrCreate()
     if args.shared_dir and not (spark.conf.get("spark.checkpoint.dir", None)
                                 or spark.sparkContext.getCheckpointDir()):
-        spark.conf.set("spark.checkpoint.dir", args.shared_dir)
         spark.sparkContext.setCheckpointDir(args.shared_dir)
     result = registry[args.job](spark, args.tables_dir)
     if args.out:

@@ -251,7 +251,7 @@ def service_price_spread(service: DataFrame) -> DataFrame:
     priced = service_prices(service).where(F.col("price").isNotNull())
     spread = priced.groupBy("service_id").agg(
         F.count(F.lit(1)).alias("institutions"), F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"), F.avg("price").cast("double").alias("avg_price"))
+        F.max("price").alias("max_price"), (F.sum("price").cast("double") / F.count("price")).alias("avg_price"))
     names = service.groupBy("service_id").agg(F.countDistinct("name").alias("names"))
     return spread.join(names, "service_id", "left").select(
         "service_id", "institutions", "min_price", "max_price", "avg_price",

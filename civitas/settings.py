@@ -27,6 +27,8 @@ CLUSTER_SETTINGS: dict[str, str] = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
+    # Checkpoint files go once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Bloom-filter runtime filters prune the fact-table side of selective joins.
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
 }

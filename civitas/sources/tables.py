@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from civitas import catalog
 
@@ -64,43 +65,28 @@ def table_path(base: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(base, f"{name}.{fmt}")
 
 
-# Sources already checked in this process. Stored tables are immutable
-# snapshots (jobs never overwrite a path), so one check per path suffices and
-# repeated reads skip the footer scan.
-_CHECKED: set[tuple[str, str, str]] = set()
-
-
-def _source_columns(spark: SparkSession, path: str, fmt: str) -> list[str] | None:
-    """Column names the source itself declares, read from metadata only."""
-    if fmt in ("parquet", "orc"):
-        return spark.read.format(fmt).load(path).columns
-    if fmt == "csv":
-        return spark.read.options(**CSV_OPTIONS).csv(path).columns
-    return None  # JSON records omit NULL fields, so absence is not an error there
-
-
-def typed_scan(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> DataFrame:
+def typed_scan(spark: SparkSession, name: str, path: str, fmt: str = "parquet", *, multi_line: bool = True) -> DataFrame:
     """Read one table with its declared columns, order and types.
 
     The schema comes from the catalog; the source is never sampled for types.
-    A declared column missing from a Parquet, ORC or CSV source is an error;
-    each source path is checked once per process, as stored tables never change.
+    A declared column missing from the source is an error; JSON must have it in
+    at least one record, which takes another pass over the records. CSV columns
+    are found by their headers, which must be alike in all files of the table.
     Text is read byte for byte: no trimming, and an empty string stays empty.
+    Without ``multi_line`` large CSV files are read by many tasks, but no value
+    may then hold a line break.
     """
     t = catalog.table(name)
-    if (name, fmt, path) not in _CHECKED:
-        present = _source_columns(spark, path, fmt)
-        if present is not None:
-            missing = [c for c in t.column_names if c not in present]
-            if missing:
-                raise SchemaMismatch(f"{name}: source at {path} lacks declared columns {missing}")
-        _CHECKED.add((name, fmt, path))
-    reader = spark.read.schema(t.schema)
+    options = {"csv": {**CSV_OPTIONS, "multiLine": str(multi_line).lower()}, "json": TEXT_OPTIONS}.get(fmt, {})
+    present = spark.read.options(**options).format(fmt).load(path).columns
+    missing = [c for c in t.column_names if c not in present]
+    if missing and (present or fmt != "json"):
+        raise SchemaMismatch(f"{name}: source at {path} lacks declared columns {missing}")
+    schema = t.schema
     if fmt == "csv":
-        reader = reader.options(**CSV_OPTIONS)
-    elif fmt == "json":
-        reader = reader.options(**TEXT_OPTIONS)
-    return reader.format(fmt).load(path).select(*t.column_names)
+        options["enforceSchema"] = "false"
+        schema = StructType([t.schema[c] if c in t.column_names else StructField(c, StringType()) for c in present])
+    return spark.read.schema(schema).options(**options).format(fmt).load(path).select(*t.column_names)
 
 
 def load_tables(spark: SparkSession, base: str, names=None, fmt: str = "parquet") -> dict[str, DataFrame]:
@@ -148,8 +134,8 @@ def conform_types(df: DataFrame, name: str) -> DataFrame:
 
     A failed cast yields NULL; ``cast_errors`` lists, in column order, the
     columns whose non-NULL text did not cast. Decimal text with more places
-    than declared rounds half up. NULL input is NULL without error, and text
-    columns pass through unchanged.
+    than declared rounds half up, and lists are read as JSON. NULL input is NULL
+    without error, and text columns pass through unchanged.
     """
     t = catalog.table(name)
     casts, errors = [], []
@@ -160,7 +146,7 @@ def conform_types(df: DataFrame, name: str) -> DataFrame:
         if c.dtype == catalog.TEXT:
             casts.append(raw.alias(c.name))
             continue
-        typed = raw.try_cast(c.dtype)
+        typed = F.from_json(raw, c.dtype) if isinstance(c.dtype, ArrayType) else raw.try_cast(c.dtype)
         casts.append(typed.alias(c.name))
         errors.append(F.when(raw.isNotNull() & typed.isNull(), F.lit(c.name)))
     cast_errors = F.array_compact(F.array(*errors)) if errors else F.array().cast("array<string>")
@@ -178,7 +164,7 @@ SPARK_MASKS = ("yyyy/MM/dd HH:mm:ssXXX", "yyyy/MM/dd HH:mm:ss.SSSSSSSSSXXX", "yy
 def parse_source_timestamp(text) -> "F.Column":
     """Parse text under the three source masks into an instant (UTC), NULL on failure."""
     text = F.col(text) if isinstance(text, str) else text
-    has_offset = text.rlike(r"[+-]\d{2}:\d{2}$")
+    has_offset = text.rlike(r"\.\d+[+-]\d{2}:\d{2}$")
     with_zone = F.when(has_offset, text).otherwise(F.concat(text, F.lit("+00:00")))
     return F.coalesce(*[F.try_to_timestamp(with_zone, F.lit(p)) for p in dict.fromkeys(SPARK_MASKS)])
 

@@ -18,8 +18,10 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from civitas import catalog
 from civitas.functions.columns import SERVICE_KEY, USAGE_KEY, USE_COLUMNS, all_set, service_prices
@@ -28,10 +30,15 @@ VALUE = "decimal(22,2)"
 HOUR_MICROS = 3_600_000_000
 
 
-def usage_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Usage files arriving in ``source_dir`` as a stream with the declared schema."""
-    return (spark.readStream.schema(catalog.TABLES["service_usage"].schema)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
+def usage_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Usage files arriving in ``source_dir`` as a stream with the declared schema.
+
+    A micro-batch takes all waiting files, or at most ``files_per_batch`` of them.
+    """
+    reader = spark.readStream.schema(catalog.TABLES["service_usage"].schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, by_month: bool = False) -> None:
@@ -48,27 +55,29 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, by_month: bool = False
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
 
 
-def _earlier_keys(spark: SparkSession, path: str, batch_id: int, lo, hi) -> DataFrame:
-    """Keys stored by earlier micro-batches with a service date in [lo, hi]; whole months are pruned."""
-    schema = ("oib long, employee_id long, service_id long, institution_id long, service_date date, "
-              "service_month date, batch_id long")
+def _state(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """Rows stored at ``path``; none before anything was written there. Any other failure to read stops the batch."""
     try:
-        keys = spark.read.schema(schema).parquet(path)
-    except Exception:
-        keys = spark.createDataFrame([], schema)
-    month_lo = F.trunc(F.lit(lo).cast("date"), "month")
-    return (keys.where((F.col("batch_id") < batch_id) & (F.col("service_month") >= month_lo)
-                       & (F.col("service_month") <= F.lit(hi).cast("date"))
-                       & F.col("service_date").between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
-            .drop("service_month", "batch_id"))
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
-def _earlier(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
-    """Rows written by micro-batches before ``batch_id`` (empty before the first one)."""
-    try:
-        return spark.read.schema(f"{schema}, batch_id long").parquet(path).where(F.col("batch_id") < batch_id)
-    except Exception:
-        return spark.createDataFrame([], f"{schema}, batch_id long")
+def _earlier_keys(spark: SparkSession, path: str, batch_id: int, lo, hi, more: str = "") -> DataFrame:
+    """Keys stored by earlier micro-batches with a service date in [lo, hi]; whole months are pruned.
+
+    ``more`` declares further stored columns to read.
+    """
+    schema = (f"oib long, employee_id long, service_id long, institution_id long, service_date date, {more}"
+              "service_month date, batch_id long")
+    month_lo = F.trunc(F.lit(lo).cast("date"), "month")
+    return (_state(spark, path, schema)
+            .where((F.col("batch_id") < batch_id) & (F.col("service_month") >= month_lo)
+                   & (F.col("service_month") <= F.lit(hi).cast("date"))
+                   & F.col("service_date").between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
+            .drop("service_month", "batch_id"))
 
 
 def _run(query_df: DataFrame, fn, checkpoint: str) -> None:
@@ -77,25 +86,24 @@ def _run(query_df: DataFrame, fn, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def latest_earlier_date(rows: DataFrame, floor_date) -> DataFrame:
+def latest_earlier_date(rows: DataFrame, floor: Column) -> DataFrame:
     """Add ``prev_max``: the latest service_date among rows received strictly earlier.
 
-    Computed in two levels so no single task sees the whole batch: the maxima
-    of whole earlier hours come from a small per-hour table, and the rest from
-    a window over the row's own hour. ``floor_date`` carries the maximum of all
-    earlier micro-batches.
+    Rows are first reduced to one per arrival time. The maxima of whole earlier
+    hours then come from a small per-hour table, and the rest from a window over
+    the arrival times of one hour. ``floor`` is the latest date that earlier
+    micro-batches received before the row.
     """
-    hour = F.floor(F.unix_micros("received_at") / F.lit(HOUR_MICROS))
-    with_hour = rows.withColumn("_hour", hour).withColumn("_t", F.unix_micros("received_at"))
-    hours = with_hour.groupBy("_hour").agg(F.max("service_date").alias("_hour_max"))
+    times = (rows.groupBy(F.col("received_at").alias("_time")).agg(F.max("service_date").alias("_latest"))
+             .withColumn("_hour", F.floor(F.unix_micros("_time") / F.lit(HOUR_MICROS))))
     before = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = hours.select("_hour", F.max("_hour_max").over(before).alias("_before_hour"))
-    same_hour = Window.partitionBy("_hour").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
-    floor_col = F.lit(floor_date).cast("date")
-    return (with_hour.withColumn("_in_hour", F.max("service_date").over(same_hour))
-            .join(hours, "_hour", "left")
-            .withColumn("prev_max", F.greatest(floor_col, F.col("_before_hour"), F.col("_in_hour")))
-            .drop("_hour", "_t", "_in_hour", "_before_hour"))
+    hours = (times.groupBy("_hour").agg(F.max("_latest").alias("_latest"))
+             .select("_hour", F.max("_latest").over(before).alias("_before_hour")))
+    same_hour = Window.partitionBy("_hour").orderBy("_time").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (times.withColumn("_in_hour", F.max("_latest").over(same_hour)).join(hours, "_hour")
+               .select("_time", F.greatest("_before_hour", "_in_hour").alias("_earlier")))
+    return (rows.join(earlier, F.col("received_at") == F.col("_time"), "left")
+            .withColumn("prev_max", F.greatest(floor, F.col("_earlier"))).drop("_time", "_earlier"))
 
 
 def daily_usage_stream(spark: SparkSession, source: DataFrame, service: DataFrame, out_dir: str,
@@ -115,28 +123,39 @@ def daily_usage_stream(spark: SparkSession, source: DataFrame, service: DataFram
 
     def process(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        floor_row = _earlier(s, state_path, batch_id, "max_date date").agg(F.max("max_date")).first()
-        floor_date = floor_row[0] if floor_row else None
-        rows = batch.where(F.col("service_date").isNotNull())
-        marked = latest_earlier_date(rows, floor_date)
+        # The last arrival time so far, and the latest service dates before and up to it.
+        last = (_state(s, state_path, "received_at timestamp, before date, latest date, batch_id long")
+                .where(F.col("batch_id") < batch_id).orderBy(F.desc("batch_id")).first())
+        time, earlier, latest = last[:3] if last else (None, None, None)
+        at_last = F.col("received_at") <= F.lit(time).cast("timestamp")
+        floor = F.when(at_last, F.lit(earlier).cast("date")).otherwise(F.lit(latest).cast("date"))
+        marked = latest_earlier_date(batch.where(F.col("service_date").isNotNull()), floor)
         kept = marked.where(F.col("prev_max").isNull()
                             | (F.col("service_date") >= F.date_sub("prev_max", late_days)))
         keys = kept.select(*USAGE_KEY).distinct()
-        if floor_date is not None:
-            # A kept row is at most late_days older than the floor, and no stored
-            # key is newer than the floor, so only that window can match.
-            lo = floor_date - _dt.timedelta(days=late_days)
-            stored = _earlier_keys(s, keys_path, batch_id, lo, floor_date)
+        if latest is not None:
+            # A kept row is at most late_days older than what was received before it,
+            # and no stored key is newer than ``latest``, so only that window can match.
+            lo = earlier - _dt.timedelta(days=late_days) if earlier else "0001-01-01"
+            stored = _earlier_keys(s, keys_path, batch_id, lo, latest)
             cond = [keys[c].eqNullSafe(stored[c]) for c in USAGE_KEY]
             keys = keys.join(stored, cond, "left_anti")
-        keys = keys.checkpoint()
         _write_batch(keys, keys_path, batch_id, by_month=True)
+        keys = _state(s, keys_path, StructType([*keys.schema]).add("batch_id", "long")).where(F.col("batch_id") == batch_id)
         daily = (keys.join(prices, SERVICE_KEY, "left").groupBy("institution_id", "service_date")
                  .agg(F.count(F.lit(1)).alias("uses"), F.sum("price").cast(VALUE).alias("list_value")))
         _write_batch(daily, daily_path, batch_id)
-        new_max = batch.agg(F.max("service_date").alias("max_date")).first()[0]
-        best = max([d for d in (floor_date, new_max) if d is not None], default=None)
-        _write_batch(s.createDataFrame([(best,)], "max_date date"), state_path, batch_id)
+        seen = batch.select("received_at", "service_date")
+        if last:
+            seen = seen.unionByName(s.createDataFrame([(time, latest)], seen.schema))
+        newest = seen.agg(F.max("received_at")).first()[0]
+        is_newest = F.col("received_at") == F.lit(newest).cast("timestamp")
+        state = seen.agg(F.max("received_at").alias("received_at"),
+                         F.max(F.when(~is_newest, F.col("service_date"))).alias("before"),
+                         F.max("service_date").alias("latest"))
+        if time == newest:
+            state = state.withColumn("before", F.greatest("before", F.lit(earlier).cast("date")))
+        _write_batch(state, state_path, batch_id)
 
     _run(source, process, checkpoint)
     return daily_totals(spark, out_dir)
@@ -157,12 +176,13 @@ def usage_stream_ingest(spark: SparkSession, source: DataFrame, client: DataFram
     set and its client, employee and service key exist. Per five-column key,
     the earliest valid row is stored and every later row is rejected as a
     duplicate, whatever its insurance; if two different valid rows tie for
-    earliest, both are rejected. A key that an earlier micro-batch already
-    claimed rejects all later rows. Rejected rows go to a quarantine table
-    with reasons. Returns the stored table.
+    earliest, both are rejected. If they arrive in different micro-batches, the
+    one already stored is withdrawn. Rejected and withdrawn rows go to a
+    quarantine table with reasons. Returns the stored table without withdrawn rows.
     """
     cols = catalog.TABLES["service_usage"].column_names
     stored_path, rejects_path, claims_path = f"{out_dir}/stored", f"{out_dir}/quarantine", f"{out_dir}/claims"
+    withdrawn_path = f"{out_dir}/withdrawn"
     clients = client.select("oib").distinct().withColumn("_client", F.lit(True))
     staff = employee.select("employee_id").distinct().withColumn("_employee", F.lit(True))
     services = service.select(*SERVICE_KEY).distinct().withColumn("_service", F.lit(True))
@@ -180,24 +200,35 @@ def usage_stream_ingest(spark: SparkSession, source: DataFrame, client: DataFram
         valid = rows.where(F.size("_invalid") == 0)
         firsts = valid.groupBy(*USAGE_KEY).agg(F.min("received_at").alias("_first"))
         at_first = (valid.join(firsts, USAGE_KEY, "inner").where(F.col("received_at") == F.col("_first"))
-                    .groupBy(*USAGE_KEY).agg(F.count(F.lit(1)).alias("_tied")))
+                    .groupBy(*USAGE_KEY).agg(F.count(F.lit(1)).alias("_tied"), F.min("insurance").alias("_insurance")))
         # Only claims inside the batch's date range can match; claims are stored
         # by service month, so the rest of the history is pruned by folder.
         lo, hi = valid.agg(F.min("service_date"), F.max("service_date")).first()
-        claimed = _earlier_keys(s, claims_path, batch_id, lo, hi).distinct().withColumn("_claimed", F.lit(True))
-        judged = (rows.join(firsts.select(*USAGE_KEY, "_first"), USAGE_KEY, "left")
-                  .join(at_first, USAGE_KEY, "left").join(claimed, USAGE_KEY, "left"))
-        reasons = F.when(F.size("_invalid") > 0, F.col("_invalid")).otherwise(F.array_compact(F.array(
-            F.when(F.col("_claimed").isNotNull() | (F.col("received_at") > F.col("_first")),
-                   F.lit("duplicate_key")),
-            F.when(F.col("_claimed").isNull() & (F.col("received_at") == F.col("_first"))
-                   & (F.col("_tied") > 1), F.lit("ambiguous_key")))))
-        judged = judged.withColumn("reasons", reasons).select(*cols, "reasons").checkpoint()
+        claimed = (_earlier_keys(s, claims_path, batch_id, lo, hi, "received_at timestamp, insurance string, sole boolean, ")
+                   .select(*USAGE_KEY, F.struct("received_at", "insurance", "sole").alias("_claim")))
+        judged = (rows.join(firsts, USAGE_KEY, "left").join(at_first, USAGE_KEY, "left").join(claimed, USAGE_KEY, "left"))
+        is_valid = F.size("_invalid") == 0
+        ties_claim = is_valid & F.coalesce(F.col("received_at") == F.col("_claim.received_at"), F.lit(False))
+        is_copy = ties_claim & (F.col("insurance") == F.col("_claim.insurance"))
+        reasons = F.when(~is_valid, F.col("_invalid")).otherwise(F.array_compact(F.array(
+            F.when(ties_claim, F.lit("ambiguous_key"))
+            .when(F.col("_claim").isNotNull() | (F.col("received_at") > F.col("_first")), F.lit("duplicate_key"))
+            .when((F.col("received_at") == F.col("_first")) & (F.col("_tied") > 1), F.lit("ambiguous_key")))))
+        judged = (judged.where(~F.coalesce(is_copy, F.lit(False)))
+                  .select(*cols, reasons.alias("reasons"), F.when(ties_claim, F.col("_claim")).alias("_claim")).checkpoint())
+        withdrawn = (judged.where("_claim.sole").select(*USAGE_KEY, "_claim.received_at", "_claim.insurance").distinct()
+                     .join(_earlier_keys(s, withdrawn_path, batch_id, lo, hi), USAGE_KEY, "left_anti").select(*cols))
         _write_batch(judged.where(F.size("reasons") == 0).select(*cols), stored_path, batch_id)
-        _write_batch(judged.where(F.size("reasons") > 0), rejects_path, batch_id)
+        _write_batch(judged.where(F.size("reasons") > 0).select(*cols, "reasons")
+                     .unionByName(withdrawn.withColumn("reasons", F.array(F.lit("ambiguous_key")))), rejects_path, batch_id)
+        _write_batch(withdrawn, withdrawn_path, batch_id, by_month=True)
         # Claims grow only by keys no earlier micro-batch has claimed.
-        new_claims = valid.select(*USAGE_KEY).distinct().join(claimed.select(*USAGE_KEY), USAGE_KEY, "left_anti")
+        new_claims = (firsts.join(at_first, USAGE_KEY).join(claimed, USAGE_KEY, "left_anti")
+                      .select(*USAGE_KEY, F.col("_first").alias("received_at"), F.col("_insurance").alias("insurance"),
+                              (F.col("_tied") == 1).alias("sole")))
         _write_batch(new_claims, claims_path, batch_id, by_month=True)
 
     _run(source, process, checkpoint)
-    return spark.read.schema(catalog.TABLES["service_usage"].schema).parquet(stored_path).select(*cols)
+    schema = catalog.TABLES["service_usage"].schema
+    withdrawn = _state(spark, withdrawn_path, schema)
+    return spark.read.schema(schema).parquet(stored_path).join(withdrawn, USAGE_KEY, "left_anti").select(*cols)

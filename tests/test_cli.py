@@ -9,7 +9,8 @@ import sys
 
 def test_cli_shows_a_job(small_dir, tmp_path):
     repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    env = dict(os.environ, PYTHONPATH=repo)
+    # No Spark settings but the library's own.
+    env = dict(os.environ, PYTHONPATH=repo, SPARK_CONF_DIR=str(tmp_path))
     out = subprocess.run([sys.executable, "-m", "civitas", "top_services", small_dir,
                           "--shared-dir", str(tmp_path), "--show", "2"],
                          capture_output=True, text=True, env=env, timeout=600)

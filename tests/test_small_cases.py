@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from civitas import catalog
 from civitas.functions.columns import key_text, oib_text
 from civitas.operators import changes, integrity, navigation
+from civitas.plans import reports
 from civitas.sources import tables
 
 D = dt.date
@@ -199,3 +200,47 @@ def test_cluster_settings_apply_to_a_builder():
     rec = settings.apply(Recorder(), {"spark.sql.shuffle.partitions": "8"})
     assert rec.conf["spark.sql.adaptive.enabled"] == "true"
     assert rec.conf["spark.sql.shuffle.partitions"] == "8"
+
+
+def test_restricted_delete_respects_lists_and_needs_every_child(spark):
+    site = frame(spark, "site", [(5, "a", "01000", "m", "k"), (6, "b", "01000", "m", "k")])
+    children = {"institution": frame(spark, "institution", [(1, "L1", "I", None, 3, "c", [5, 5, None])])}
+    new, report = changes.restricted_delete(site, "site", site.select("location_id"), children)
+    assert {tuple(r) for r in report.collect()} == {(5, False, 1), (6, True, 0)}
+    assert [r.location_id for r in new.collect()] == [5]
+    with pytest.raises(ValueError):
+        changes.restricted_delete(site, "site", site.select("location_id"), {})
+
+
+def test_csv_columns_are_found_by_their_headers(spark, tmp_path):
+    want = frame(spark, "site", [(5, "a", "01000", "m", "k")])
+    path = str(tmp_path / "site.csv")
+    tables.write_text_copy(want.select(F.lit("x").alias("extra"), *reversed(want.columns)), path, "csv")
+    assert tables.typed_scan(spark, "site", path, "csv").collect() == want.collect()
+
+
+def test_every_scan_checks_the_declared_columns(spark, tmp_path):
+    site = frame(spark, "site", [(5, "a", "01000", None, "k")])
+    for fmt in ("json", "parquet"):
+        path = str(tmp_path / fmt)
+        tables.write_text_copy(site, path, fmt)
+        assert tables.typed_scan(spark, "site", path, fmt).collect() == site.collect()
+        site.drop("location_id").write.mode("overwrite").format(fmt).save(path)
+        with pytest.raises(tables.SchemaMismatch):
+            tables.typed_scan(spark, "site", path, fmt)
+
+
+def test_offsets_need_a_fraction(spark):
+    df = spark.createDataFrame([("2024/01/01 10:00:00+02:00",), ("2024/01/01 10:00:00.5+02:00",)], "t string")
+    assert [r[0] for r in df.select(tables.parse_source_timestamp("t").isNull()).collect()] == [True, False]
+
+
+def test_mean_price_is_not_rounded(spark):
+    service = frame(spark, "service", [(1, None, i, "s", p) for i, p in enumerate((Decimal(1), Decimal(1), Decimal(2)))])
+    assert reports.service_price_spread(service).first().avg_price == 4 / 3
+
+
+def test_lists_are_read_from_text(spark):
+    df = spark.createDataFrame([("1", "[5, 6]"), ("2", "five")], "institution_id string, location_ids string")
+    assert [tuple(r) for r in tables.conform_types(df, "institution").collect()] == [
+        (1, [5, 6], []), (2, None, ["location_ids"])]
