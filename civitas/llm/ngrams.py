@@ -5,6 +5,8 @@ of level q is stored by setting the bits of the pairs (n-gram, 1) to (n-gram, q)
 it is read back by asking for level after level until one is missing. The
 filter takes a few bits per n-gram, without the n-grams themselves, and is sent
 to every worker. A pair's probability is mixed with that of the word alone.
+Pairs for which the filter has no room keep their counts in a table, and a join
+brings them to the texts, so that scores don't depend on the filter's size.
 
 The filter consists of one part per shuffle partition, built where that part's
 n-grams meet.
@@ -92,13 +94,23 @@ def _bits(grams: np.ndarray, level: np.ndarray | int, probe: int, sizes: np.ndar
     return (mixed ^ (mixed >> np.uint64(29))) % sizes
 
 
+def _about(levels: np.ndarray) -> np.ndarray:
+    """The count that stands for each level: the middle of those rounded down to it, 0 for level 0."""
+    upper = np.append(LEVELS[1:] - 1, LEVELS[-1])
+    return np.concatenate([[0], (LEVELS + upper) / 2])[levels]
+
+
 @dataclass
 class CountFilter:
-    """Parts of the filter, one after the other, and what the whole corpus sums up to."""
+    """Parts of the filter, one after the other, and what the whole corpus sums up to.
+
+    Pairs seen fewer than ``least`` times, a number for each part, are not in the filter.
+    """
 
     bits: np.ndarray
     first: np.ndarray
     sizes: np.ndarray
+    least: np.ndarray
     n_tokens: int
     n_words: int
     heavy: np.ndarray
@@ -106,7 +118,7 @@ class CountFilter:
 
     def counts(self, grams: np.ndarray) -> np.ndarray:
         """About how often each n-gram was seen; 0 if it isn't stored."""
-        result, left = np.zeros(len(grams)), np.arange(len(grams))
+        levels, left = np.zeros(len(grams), np.int64), np.arange(len(grams))
         part = (grams % np.uint64(len(self.sizes))).astype(np.int64)
         sizes, first = self.sizes[part], self.first[part]
         for level in range(len(LEVELS)):
@@ -116,9 +128,12 @@ class CountFilter:
                 left = left[held > 0]
             if not len(left):
                 break
-            upper = LEVELS[level + 1] - 1 if level + 1 < len(LEVELS) else LEVELS[level]
-            result[left] = (LEVELS[level] + upper) / 2
-        return result
+            levels[left] = level + 1
+        return _about(levels)
+
+    def left_out(self, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Whether each pair, for which the filter gave these counts, may have its count in the table."""
+        return counts < self.least[(grams % np.uint64(len(self.sizes))).astype(np.int64)]
 
     def exact(self, words: np.ndarray) -> np.ndarray:
         """Counts of the most frequent words, 0 for others."""
@@ -128,14 +143,15 @@ class CountFilter:
         return np.where(self.heavy[place] == words, self.heavy_counts[place], 0)
 
 
-def count_ngrams(texts: DataFrame, text: str = "text", *, heavy_words: int = 1_000_000, filter_bytes: int = 400 << 20,
+def count_ngrams(texts: DataFrame, text: str = "text", *, heavy_words: int = 1_000_000,
+                 filter_bytes: int = 400 << 20,
                  least_pairs: int = 2) -> DataFrame:
     """One row per part of the model: its share of the filter, exact word counts, and sums.
 
-    All texts are counted; a NULL text is an end alone. Words are all stored, and
-    pairs seen at least ``least_pairs`` times. If a part would exceed its share of
-    ``filter_bytes``, the least number of times rises until it fits. The
-    ``heavy_words`` most frequent words are listed apart from the others.
+    All texts are counted; a NULL text is an end alone. The filter holds all words
+    and pairs seen at least ``least_pairs`` times. If a part would exceed its share of ``filter_bytes``, its rarest
+    pairs go to ``rest`` instead, with the counts the filter would give. ``rest``
+    also has the exact counts of all but the ``heavy_words`` most frequent words.
     """
     small_batches(texts)
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -170,48 +186,48 @@ def count_ngrams(texts: DataFrame, text: str = "text", *, heavy_words: int = 1_0
             merged.append(summed(np.frombuffer(b"".join(own["grams"].to_pylist()), np.uint64),
                                  np.frombuffer(b"".join(own["counts"].to_pylist()), np.uint32).astype(np.int64)))
         (words, n), (both, m) = merged
+        both, m = both[m >= least_pairs], m[m >= least_pairs]
         level = lambda c: np.searchsorted(LEVELS, c, side="right")
-        least = least_pairs
-        while True:
-            kept = m >= least
-            grams = np.concatenate([words, both[kept]])
-            levels = np.concatenate([level(n), level(m[kept])])
-            size = int(levels.sum()) * BITS_PER_ITEM // 8 + 8
-            if size <= filter_bytes // parts or not kept.any():
-                break
-            least += 1
+        of_words, of_pairs, lowest = level(n), level(m), 0
+        room = lambda: int(of_words.sum() + of_pairs[of_pairs > lowest].sum()) * BITS_PER_ITEM // 8 + 8
+        while (size := room()) > filter_bytes // parts and lowest < of_pairs.max(initial=0):
+            lowest += 1
+        kept = of_pairs > lowest
+        grams, levels = np.concatenate([words, both[kept]]), np.concatenate([of_words, of_pairs[kept]])
         bits = np.zeros(8 * size, bool)
         for q in range(int(levels.max(initial=0))):
             for probe in range(PROBES):
                 bits[_bits(grams[levels > q], q, probe, np.uint64(8 * size))] = True
         top = np.sort(np.argsort(-n, kind="stable")[: heavy_words // parts])
-        rest = np.ones(len(words), bool)
-        rest[top] = False
+        other = np.ones(len(words), bool)
+        other[top] = False
+        rest = pa.StructArray.from_arrays([np.concatenate([words[other], both[~kept]]).view(np.int64),
+                                           np.concatenate([n[other], _about(of_pairs[~kept])]).astype(float)], ["gram", "n"])
         return pa.table({
             "part": rows["part"][:1], "bits": [np.packbits(bits, bitorder="little").tobytes()],
-            "n_tokens": [int(n.sum())], "n_words": [len(words)],
+            "least": [float(LEVELS[lowest]) if lowest else 0.0], "n_tokens": [int(n.sum())], "n_words": [len(words)],
             "heavy": [words[top].tobytes()], "heavy_counts": [n[top].tobytes()],
-            "words": pa.array([words[rest].view(np.int64)], pa.list_(pa.int64())), "counts": pa.array([n[rest]], pa.list_(pa.int64()))})
+            "rest": pa.ListArray.from_arrays(pa.array([0, len(rest)], pa.int32()), rest)})
 
     partials = texts.select(text).mapInArrow(count, "part bigint, kind int, grams binary, counts binary")
     return stored(partials.groupBy("part").applyInArrow(
-        build, "part bigint, bits binary, n_tokens bigint, n_words bigint, heavy binary, heavy_counts binary, "
-               "words array<bigint>, counts array<bigint>"), "ngrams")
+        build, "part bigint, bits binary, least double, n_tokens bigint, n_words bigint, heavy binary, heavy_counts binary, "
+               "rest array<struct<gram: bigint, n: double>>"), "ngrams")
 
 
 def load_filter(model: DataFrame) -> CountFilter:
     """Gather the filter and the frequent words, whose sizes ``count_ngrams`` bounds."""
     parts = int(model.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = model.select("part", "bits", "n_tokens", "n_words", "heavy", "heavy_counts").toArrow()
-    sizes, first, at = np.ones(parts, np.uint64), np.zeros(parts, np.int64), 1
-    for part, bits in zip(rows["part"].to_pylist(), rows["bits"]):
-        sizes[part], first[part] = 8 * len(bits.as_buffer()), at
+    rows = model.select("part", "bits", "least", "n_tokens", "n_words", "heavy", "heavy_counts").toArrow()
+    sizes, first, least, at = np.ones(parts, np.uint64), np.zeros(parts, np.int64), np.zeros(parts), 1
+    for part, bits, lowest in zip(rows["part"].to_pylist(), rows["bits"], rows["least"].to_pylist()):
+        sizes[part], first[part], least[part] = 8 * len(bits.as_buffer()), at, lowest
         at += len(bits.as_buffer())
     heavy = np.frombuffer(b"".join(rows["heavy"].to_pylist()), np.uint64)
     order = np.argsort(heavy)
     total = lambda name: sum(rows[name].to_pylist())
     # Byte 0 is empty, for parts without any n-gram.
-    return CountFilter(np.frombuffer(b"".join([b"\0", *rows["bits"].to_pylist()]), np.uint8), first, sizes, total("n_tokens"),
+    return CountFilter(np.frombuffer(b"".join([b"\0", *rows["bits"].to_pylist()]), np.uint8), first, sizes, least, total("n_tokens"),
                        total("n_words"), heavy[order], np.frombuffer(b"".join(rows["heavy_counts"].to_pylist()), np.int64)[order])
 
 
@@ -220,8 +236,8 @@ def score_texts(docs: DataFrame, model: DataFrame, text: str = "text", *, pair_w
 
     Adds ``n_tokens`` (words and one end), ``n_known`` (seen in training),
     ``train_tokens``, ``base_score`` (word counts plus one, exact) and ``score``
-    (words and pairs from the filter), both log10 probabilities. ``pair_weight``
-    is the share of the pair's probability in the mix. A NULL text is an end.
+    (words and pairs, rounded), both log10 probabilities. ``pair_weight``, below
+    1, is the share of the pair's probability in the mix. A NULL text is an end.
     """
     small_batches(docs)
     counted = load_filter(model)
@@ -237,28 +253,41 @@ def score_texts(docs: DataFrame, model: DataFrame, text: str = "text", *, pair_w
         # A document's first word follows a start, of which there are as many as ends.
         seen = np.concatenate([about[-1:], about[:-1]])
         both, where = np.unique(pairs(_before(words, first), words), return_inverse=True)
-        both = np.minimum(model.counts(both)[where], seen)
-        chance = np.where(seen > 0, pair_weight * both / np.maximum(seen, 1) + (1 - pair_weight) * alone, alone)
+        found = model.counts(both)
+        away = model.left_out(both, found)
+        found[away] = 0
+        together = np.minimum(found[where], seen)
+        chance = np.where(seen > 0, pair_weight * together / np.maximum(seen, 1) + (1 - pair_weight) * alone, alone)
+        # By this share of itself, a pair's chance grows with each time that the table has it. Only known words form known pairs.
+        gain = pair_weight / ((1 - pair_weight) * alone * np.maximum(seen, 1))
         sums = (np.add.reduceat(x, first).tolist() for x in
                 (np.ones(len(words), np.int64), (exact > 0).astype(np.int64), np.log10((exact + 1) / total), np.log10(chance)))
-        rare = np.split(words.view(np.int64), first[1:])
-        return [{"n": n, "known": known, "base": base, "score": score, "rare": own[held == 0]}
-                for n, known, base, score, own, held in zip(*sums, rare, np.split(exact, first[1:]))]
-
-    @F.arrow_udf("struct<n: bigint, known: bigint, base: double, score: double, rare: array<bigint>>")
+        # Each word, with no gain, is followed by its pair.
+        asked = np.stack([exact == 0, away[where] & (seen > 0) & (about > 0)], 1).ravel()
+        grams = np.stack([words, both[where]], 1).ravel().view(np.int64)[asked]
+        gains = np.stack([np.full(len(words), -1.0), gain], 1).ravel()[asked]
+        cuts = np.concatenate([[0], np.cumsum(asked)])[2 * first[1:]]
+        return [{"n": n, "known": known, "base": base, "score": score, "grams": own, "gains": by}
+                for n, known, base, score, own, by in zip(*sums, np.split(grams, cuts), np.split(gains, cuts))]
+
+    @F.arrow_udf("struct<n: bigint, known: bigint, base: double, score: double, grams: array<bigint>, gains: array<double>>")
     def scores(texts: pa.Array) -> pa.Array:
         rows = [row for chunk in chunks(value.as_py() for value in texts) for row in score_chunk(shared.value, chunk)]
-        return pa.array(rows, pa.struct([("n", pa.int64()), ("known", pa.int64()), ("base", pa.float64()),
-                                         ("score", pa.float64()), ("rare", pa.list_(pa.int64()))]))
+        return pa.array(rows, pa.struct([("n", pa.int64()), ("known", pa.int64()), ("base", pa.float64()), ("score", pa.float64()),
+                                         ("grams", pa.list_(pa.int64())), ("gains", pa.list_(pa.float64()))]))
 
     kept = [c for c in docs.columns if c not in (text, "n_tokens", "n_known", "train_tokens", "base_score", "score")]
     scored = stored(docs.select(*kept, scores(F.col(text)).alias("_s"), F.monotonically_increasing_id().alias("_row")), "scores")
-    # Words outside the list of frequent ones meet their exact counts here.
-    rare = scored.select("_row", F.explode("_s.rare").alias("word")).groupBy("_row", "word").agg(F.count(F.lit(1)).alias("times"))
-    counts = model.select(F.explode(F.arrays_zip("words", "counts")).alias("w")).select("w.words", "w.counts")
-    more = (rare.join(counts, rare.word == counts.words).groupBy(F.col("_row").alias("_of"))
-            .agg(F.sum("times").alias("_known"), F.sum(F.col("times") * F.log10(F.col("counts") + 1)).alias("_base")))
+    # Words outside the list of frequent ones, and pairs outside the filter, meet their counts here.
+    asked = (scored.select("_row", F.explode(F.arrays_zip("_s.grams", "_s.gains")).alias("a"))
+             .groupBy("_row", F.col("a.grams").alias("asked"), F.col("a.gains").alias("gain")).agg(F.count(F.lit(1)).alias("times")))
+    word = F.col("gain") < 0
+    more = (asked.join(model.select(F.inline("rest")), F.col("asked") == F.col("gram")).groupBy(F.col("_row").alias("_of"))
+            .agg(F.sum(F.when(word, F.col("times"))).alias("_known"),
+                 F.sum(F.when(word, F.col("times") * F.log10(F.col("n") + 1))).alias("_base"),
+                 F.sum(F.when(~word, F.col("times") * F.log10(F.col("gain") * F.col("n") + 1))).alias("_score")))
     return (scored.join(more, F.col("_row") == F.col("_of"), "left")
             .select(*kept, F.col("_s.n").alias("n_tokens"), (F.col("_s.known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
                     F.lit(counted.n_tokens).cast("long").alias("train_tokens"),
-                    (F.col("_s.base") + F.coalesce("_base", F.lit(0.0))).alias("base_score"), F.col("_s.score").alias("score")))
+                    (F.col("_s.base") + F.coalesce("_base", F.lit(0.0))).alias("base_score"),
+                    (F.col("_s.score") + F.coalesce("_score", F.lit(0.0))).alias("score")))

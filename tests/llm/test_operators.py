@@ -173,6 +173,14 @@ def test_counts_behind_text_scores_are_exact(spark, docs):
             assert got[i]["score"] < 0
 
 
+def test_scores_do_not_depend_on_the_filters_size(spark):
+    rnd = random.Random(9)
+    table = spark.createDataFrame([(i, " ".join(rnd.choices("abcdefghijkl", k=20))) for i in range(60)], "doc_id long, text string")
+    small, large = ({r["doc_id"]: r["score"] for r in ngrams.score_texts(table, ngrams.count_ngrams(table, filter_bytes=size)).collect()}
+                    for size in (0, 400 << 20))
+    assert small == pytest.approx(large, rel=0.05)
+
+
 def test_url_rules_match_a_plain_search(spark):
     rules = [("com", "/", "allow"), ("a.com", "/en/", "block"), ("www.a.com", "/en/", "allow"), ("net", "/f", "block"), ("net", "/f", "block")]
     asked = [f"http://{h}{p}" for h in ("a.com", "www.a.com", "WWW.x.a.com", "b.net", "com", "xcom", "", "a.com:80")
