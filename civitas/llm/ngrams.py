@@ -144,12 +144,11 @@ class CountFilter:
 
 
 def count_ngrams(texts: DataFrame, text: str = "text", *, heavy_words: int = 1_000_000,
-                 filter_bytes: int = 400 << 20,
-                 least_pairs: int = 2) -> DataFrame:
+                 filter_bytes: int = 400 << 20) -> DataFrame:
     """One row per part of the model: its share of the filter, exact word counts, and sums.
 
     All texts are counted; a NULL text is an end alone. The filter holds all words
-    and pairs seen at least ``least_pairs`` times. If a part would exceed its share of ``filter_bytes``, its rarest
+    and pairs. If a part would exceed its share of ``filter_bytes``, its rarest
     pairs go to ``rest`` instead, with the counts the filter would give. ``rest``
     also has the exact counts of all but the ``heavy_words`` most frequent words.
     """
@@ -186,7 +185,6 @@ def count_ngrams(texts: DataFrame, text: str = "text", *, heavy_words: int = 1_0
             merged.append(summed(np.frombuffer(b"".join(own["grams"].to_pylist()), np.uint64),
                                  np.frombuffer(b"".join(own["counts"].to_pylist()), np.uint32).astype(np.int64)))
         (words, n), (both, m) = merged
-        both, m = both[m >= least_pairs], m[m >= least_pairs]
         level = lambda c: np.searchsorted(LEVELS, c, side="right")
         of_words, of_pairs, lowest = level(n), level(m), 0
         room = lambda: int(of_words.sum() + of_pairs[of_pairs > lowest].sum()) * BITS_PER_ITEM // 8 + 8

@@ -181,6 +181,31 @@ def test_scores_do_not_depend_on_the_filters_size(spark):
     assert small == pytest.approx(large, rel=0.05)
 
 
+@pytest.mark.parametrize("filter_bytes", [0, 600, 400 << 20])
+def test_every_pair_counts_whatever_the_filter_holds(spark, filter_bytes):
+    rnd = random.Random(8)
+    texts = [" ".join(rnd.choices("abcdefghijklmnopqrstuvwxyz", k=rnd.randint(1, 30))) for _ in range(60)] + ["a b"] * 9
+    tokens = [["<start>", *t.split(), None] for t in texts]
+    alone = collections.Counter(w for own in tokens for w in own[1:])
+    both = collections.Counter(pair for own in tokens for pair in itertools.pairwise(own))
+    levels = ngrams.LEVELS.tolist()
+
+    def rounded(n):
+        upper = next(x for x in levels if x > n)
+        return (levels[levels.index(upper) - 1] + upper - 1) / 2
+
+    def chance(before, word):
+        seen = rounded(alone[None if before == "<start>" else before])
+        return 0.3 * rounded(both[before, word]) / seen + 0.7 * (rounded(alone[word]) + 1) / total
+    total = sum(alone.values()) + len(alone) + 1
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["score"] for r in ngrams.score_texts(table, ngrams.count_ngrams(table, filter_bytes=filter_bytes)).collect()}
+    want = [sum(np.log10(chance(*pair)) for pair in itertools.pairwise(own)) for own in tokens]
+    # A filter now and then takes a count for the next higher one; dropped pairs would lower nearly all scores.
+    off = [abs(got[i] - want[i]) > 1e-6 for i in range(len(texts))]
+    assert np.mean(off) < 0.2 and [got[i] for i in range(len(texts))] == pytest.approx(want, rel=0.05)
+
+
 def test_url_rules_match_a_plain_search(spark):
     rules = [("com", "/", "allow"), ("a.com", "/en/", "block"), ("www.a.com", "/en/", "allow"), ("net", "/f", "block"), ("net", "/f", "block")]
     asked = [f"http://{h}{p}" for h in ("a.com", "www.a.com", "WWW.x.a.com", "b.net", "com", "xcom", "", "a.com:80")
