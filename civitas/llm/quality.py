@@ -2,10 +2,12 @@
 
 Each text is measured with built-in functions: how long its words are, and how
 much of it is symbols, repeated lines or repeated passages. Mergeable quantile
-sketches of every measure per language and source give the middle half of the
-usual values; a text is kept while each of its measures lies within a number
-of those spreads. A language or source with other habits thus gets its own
-limits, where fixed cut-offs would reject it whole.
+sketches of every measure per language and source give the median and the
+spread of the usual values; a text is kept while each of its measures lies
+within a number of those spreads. A language or source with other habits thus
+gets its own limits, where fixed cut-offs would reject it whole. Copies of a
+text count once, and the narrower side of the median gives the spread, so that
+junk on one side doesn't widen the limits that should reject it.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ RATIOS: dict[str, tuple[str, float]] = {
     "repeated_lines": ("try_divide(n_dup_lines, n_words)", 0.02),
     "repeated_words": ("try_divide(n_repeat_words, n_words)", 0.05),
 }
-LANG, SOURCE = "_lang", "_source"
+LANG, SOURCE, TEXT_HASH = "_lang", "_source", "_text_hash"
 
 
 def _let(value: Column, then: Callable[[Column], Column]) -> Column:
@@ -74,6 +76,7 @@ def measure(docs: DataFrame, text: str = "text", *, symbols: str = "#*$%&|<>", w
     ``word_chars`` counts code points in words, ``n_symbols`` the characters in
     ``symbols``, ``n_dup_lines`` lines with a word that equal an earlier line,
     and ``n_repeat_words`` words in windows of ``window`` words that occur twice.
+    ``TEXT_HASH`` is added too, by which ``thresholds`` knows copies of a text.
     """
     value = F.coalesce(F.col(text), F.lit(""))
     other = "[^" + "".join(f"\\{c}" for c in symbols) + "]+"
@@ -84,7 +87,8 @@ def measure(docs: DataFrame, text: str = "text", *, symbols: str = "#*$%&|<>", w
                 "word_chars": F.length(F.replace(spaced(value), F.lit(" "))).cast("long"),
                 "n_symbols": F.length(F.regexp_replace(value, other, "")).cast("long"),
                 "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-                "n_repeat_words": _repeated_words(F.col("_words"), window).cast("long")})
+                "n_repeat_words": _repeated_words(F.col("_words"), window).cast("long"),
+                TEXT_HASH: F.xxhash64(F.col(text))})
             .drop("_words", "_lines"))
 
 
@@ -97,12 +101,12 @@ def thresholds(measured: DataFrame, lang: str = "lang", source: str = "source",
                least_rows: int = 100) -> DataFrame:
     """Lowest and highest accepted value of each measure, one row per language and source.
 
-    Only texts that pass the fixed base rules shape the limits. Sketches of a
-    language and source with fewer than ``least_rows`` such texts are replaced by
+    Only texts that pass the fixed base rules shape the limits, each distinct text
+    once. Sketches of a language and source with fewer than ``least_rows`` such texts are replaced by
     the merged sketches of the language, and those of a rare language by the
     merged sketches of all. NULL is a language or source like any other.
     """
-    usual = measured.select(F.col(lang).alias(LANG), F.col(source).alias(SOURCE), *COUNTS).filter(~base_failed())
+    usual = measured.select(F.col(lang).alias(LANG), F.col(source).alias(SOURCE), TEXT_HASH, *COUNTS).filter(~base_failed()).distinct()
     sketched = usual.groupBy(LANG, SOURCE).agg(
         F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(F.expr(ratio)).alias(k) for k, (ratio, _) in RATIOS.items()])
     groups = sketched.withColumn("all", F.lit(1))
@@ -117,9 +121,10 @@ def thresholds(measured: DataFrame, lang: str = "lang", source: str = "source",
     for k, (_, least) in RATIOS.items():
         sketch = (F.when(F.col("n") >= least_rows, F.col(k)).when(F.col("lang_n") >= least_rows, F.col(f"lang_{k}"))
                   .otherwise(F.col(f"all_{k}")))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        spread = spreads * F.greatest(high - low, F.lit(least))
-        limits += [F.round(low - spread, 4).alias(f"{k}_low"), F.round(high + spread, 4).alias(f"{k}_high")]
+        low, middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75))
+        half = F.least(middle - low, high - middle)
+        reach = half + spreads * F.greatest(2 * half, F.lit(least))
+        limits += [F.round(middle - reach, 4).alias(f"{k}_low"), F.round(middle + reach, 4).alias(f"{k}_high")]
     return chosen.select(LANG, SOURCE, *limits)
 
 
@@ -130,4 +135,4 @@ def judge(measured: DataFrame, limits: DataFrame, lang: str = "lang", source: st
     joined = measured.drop("base_failed", "kept").join(
         limits, F.col(lang).eqNullSafe(F.col(LANG)) & F.col(source).eqNullSafe(F.col(SOURCE)), "left")
     return (joined.withColumn("base_failed", base_failed()).withColumn("kept", ~F.col("base_failed") & within)
-            .drop(*limits.columns))
+            .drop(*limits.columns, TEXT_HASH))

@@ -50,6 +50,18 @@ def test_limits_follow_each_source(spark):
     assert len(kept) == len(rows) and not kept[900] and kept[901] and kept[902] and kept[903] is False
 
 
+def test_copied_junk_does_not_widen_its_limits(spark):
+    rnd = random.Random(12)
+    text = lambda mark: " ".join("".join(rnd.choices("abcdefgh", k=5)) + mark for _ in range(40))
+    # Made-up junk: one text copied often, and one whose copies differ in a word.
+    copied, near = text("#"), text("##")
+    texts = [text("") for _ in range(300)] + [text("#") for _ in range(20)] + [copied] * 400 + [f"{near} {i}" for i in range(100)]
+    rows = [(i, t, "en", "s") for i, t in enumerate(texts)]
+    measured = quality.measure(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    kept = {r["doc_id"] for r in quality.judge(measured, quality.thresholds(measured)).filter("kept").collect()}
+    assert kept == set(range(300))
+
+
 def test_fingerprints_join_all_near_texts(spark):
     rnd = random.Random(3)
     centres = [rnd.getrandbits(64) for _ in range(40)]
