@@ -29,7 +29,7 @@ RATIOS: dict[str, tuple[str, float]] = {
     "chars_per_word": ("try_divide(word_chars, n_words)", 0.75),
     "symbol_share": ("try_divide(n_symbols, word_chars)", 0.01),
     "repeated_lines": ("try_divide(n_dup_lines, n_words)", 0.02),
-    "repeated_words": ("try_divide(n_repeat_words, n_words)", 0.05),
+    "repeated_words": ("try_divide(n_repeat_words, n_words)", 0.03),
 }
 LANG, SOURCE, TEXT_HASH = "_lang", "_source", "_text_hash"
 

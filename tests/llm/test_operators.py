@@ -62,6 +62,20 @@ def test_copied_junk_does_not_widen_its_limits(spark):
     assert kept == set(range(300))
 
 
+def test_repeated_passages_are_judged_by_the_source(spark):
+    names = iter(range(10 ** 6))
+    fresh = lambda n: [f"w{next(names):05d}" for _ in range(n)]
+
+    def text(n_words):
+        passage = fresh(5)
+        return " ".join(passage + fresh(n_words - 10) + passage)
+    rows = [(i, " ".join(fresh(60)), "en", "plain") for i in range(150)] + [(i, text(60), "en", "refrains") for i in range(150, 300)]
+    rows += [(900, text(52), "en", "plain"), (901, text(52), "en", "refrains"), (902, text(100), "en", "plain")]
+    measured = quality.measure(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    judged = {r["doc_id"]: r for r in quality.judge(measured, quality.thresholds(measured)).collect()}
+    assert not judged[900]["base_failed"] and [i for i, r in judged.items() if not r["kept"]] == [900]
+
+
 def test_fingerprints_join_all_near_texts(spark):
     rnd = random.Random(3)
     centres = [rnd.getrandbits(64) for _ in range(40)]
