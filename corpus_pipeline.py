@@ -18,9 +18,13 @@ ROWS_PER_SHARD = 2000
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose main language could be told; texts that are NULL or have no letters go.
 
-    The language labels of the documents themselves teach the model.
+    The language labels of the documents themselves teach the model. Without any
+    label no language can be told, and all texts with letters stay.
     """
-    found = language.identify_languages(docs, language.fit_languages(docs))
+    model = language.fit_languages(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = language.identify_languages(docs, model)
     return found.filter(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
 
 

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from civitas.llm import chat, grading, hnsw, language, mixing, ngrams, packing, quality, simhash, urls
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -76,6 +77,13 @@ def test_repeated_passages_are_judged_by_the_source(spark):
     assert not judged[900]["base_failed"] and [i for i, r in judged.items() if not r["kept"]] == [900]
 
 
+def test_documents_without_language_labels_stay(spark):
+    rows = [(0, "some words"), (1, None), (2, "12 !?"), (3, "Žuto")]
+    table = spark.createDataFrame(rows, "doc_id long, text string").withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, table, "")
+    assert kept.columns == table.columns and {r["doc_id"] for r in kept.collect()} == {0, 3}
+
+
 def test_fingerprints_join_all_near_texts(spark):
     rnd = random.Random(3)
     centres = [rnd.getrandbits(64) for _ in range(40)]
