@@ -70,7 +70,8 @@ def typed_scan(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
 
     The schema comes from the catalog; the source is never sampled for types.
     A declared column missing from the source is an error; JSON must have it in
-    at least one record, which takes another pass over the records. CSV columns
+    at least one record, which takes another pass over the records. A source
+    whose stored types are the declared ones is opened once. CSV columns
     are found by their headers, which must be alike in all files of the table.
     Text is read byte for byte: no trimming, and an empty string stays empty.
     Without ``multi_line`` large CSV files are read by many tasks, but no value
@@ -78,14 +79,16 @@ def typed_scan(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
     """
     t = catalog.table(name)
     options = {"csv": {**CSV_OPTIONS, "multiLine": str(multi_line).lower()}, "json": TEXT_OPTIONS}.get(fmt, {})
-    present = spark.read.options(**options).format(fmt).load(path).columns
-    missing = [c for c in t.column_names if c not in present]
-    if missing and (present or fmt != "json"):
+    source = spark.read.options(**options).format(fmt).load(path)
+    missing = [c for c in t.column_names if c not in source.columns]
+    if missing and (source.columns or fmt != "json"):
         raise SchemaMismatch(f"{name}: source at {path} lacks declared columns {missing}")
+    if all(c in source.columns and source.schema[c].dataType == t.schema[c].dataType for c in t.column_names):
+        return source.select(*t.column_names)
     schema = t.schema
     if fmt == "csv":
         options["enforceSchema"] = "false"
-        schema = StructType([t.schema[c] if c in t.column_names else StructField(c, StringType()) for c in present])
+        schema = StructType([t.schema[c] if c in t.column_names else StructField(c, StringType()) for c in source.columns])
     return spark.read.schema(schema).options(**options).format(fmt).load(path).select(*t.column_names)
 
 

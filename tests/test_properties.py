@@ -7,6 +7,7 @@ import datetime as dt
 import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from civitas import catalog
 from civitas.operators import changes
@@ -90,7 +91,7 @@ def test_latest_earlier_date_matches_brute_force(spark, rows, floor_days):
     floor = None if floor_days is None else DAY0 + dt.timedelta(days=floor_days)
     df = spark.createDataFrame([(i, d, t) for i, (d, t) in enumerate(rows)],
                                "i long, service_date date, received_at timestamp")
-    got = {r.i: r.prev_max for r in latest_earlier_date(df, floor).collect()}
+    got = {r.i: r.prev_max for r in latest_earlier_date(df, F.lit(floor).cast("date")).collect()}
     want = {}
     for i, (d, t) in enumerate(rows):
         earlier = [d2 for d2, t2 in rows if t2 < t and d2 is not None]
