@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
+import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitas.llm import grading, hnsw, language, mixing, ngrams, packing, quality, simhash, urls
+from civitas.llm import alignment, grading, hnsw, language, mixing, ngrams, packing, quality, simhash, token_counts, urls
 from civitas.llm.text import held_out, stored
 
 ROWS_PER_SHARD = 5000
@@ -17,9 +18,14 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def tokenizer_file(name: str) -> str:
+    """A tokenizer's file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def byte_bpe_ranks() -> str:
-    """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    """The byte-level BPE vocabulary as ranks."""
+    return tokenizer_file("byte_bpe_50k.tiktoken")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,3 +102,18 @@ def document_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
     grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
     labels = _table(spark, tables_dir, "labels").select("doc_id", grade.alias("grade"))
     return grading.grade_texts(docs, grading.fit_grades(docs.join(labels, "doc_id"), 3)).drop("text")
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more than 512 tokens."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return token_counts.count_tokens(docs, tokenizer_file("byte_bpe_50k.json")).drop("text")
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers group and link in every document, and how usual those links are in all of them."""
+    docs, pieces = _table(spark, tables_dir, "documents").select("doc_id", "text"), tokenizer_file("piece_bpe_32k.model")
+    aligned = alignment.align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), pieces)
+    size_b = sentencepiece.SentencePieceProcessor(model_file=pieces).get_piece_size()
+    return (alignment.add_agreement(aligned, size_b)
+            .select("doc_id", *alignment.COUNTS, "n_best", "count_sum", "groups_sha256"))

@@ -7,12 +7,15 @@ input columns of the same name, so a table with extra columns never fails.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civitas.storage import fresh_dir, write_table
 
 GAPS = " \t\n\x0b\x0c\r"
+SINGLE_BLANK = re.compile(r"(?<=\S) (?=\S)")
 
 
 def spaced(text: Column) -> Column:
@@ -28,6 +31,11 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(spaced(text), " "), "")
 
 
+def stretches(text: str) -> list[str]:
+    """The parts of a text between blanks that stand alone. No subword token joins such a blank to what is before it."""
+    return SINGLE_BLANK.split(text)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` into a new shared folder and read it back, so later steps don't compute it again."""
     return write_table(df, fresh_dir(df.sparkSession, name))
