@@ -16,14 +16,18 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import itertools
 import os
 import re
+from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from civitas.llm.ngrams import chunks
@@ -37,12 +41,14 @@ def align(ends_a: list[int], ends_b: list[int]) -> tuple[list[tuple[int, int]],
     first result lists the further tokens of ``ends_a``, each with the token of
     ``ends_b`` under its first byte, the second one those of ``ends_b``.
     """
-    more_a, more_b, i, j = [], [], 0, 0
-    while i < len(ends_a):
+    more_a, more_b, i, j, size = [], [], 0, 0, len(ends_a)
+    while i < size:
         step = 1
-        while i < len(ends_a) and ends_a[i:i + step] == ends_b[j:j + step]:
-            i, j, step = i + step, j + step, 2 * step
-        if i >= len(ends_a):
+        while i < size and ends_a[i:i + step] == ends_b[j:j + step]:
+            i += step
+            j += step
+            step *= 2
+        if i >= size:
             break
         while step > 1:
             step //= 2
@@ -62,7 +68,7 @@ def align(ends_a: list[int], ends_b: list[int]) -> tuple[list[tuple[int, int]],
 class TokenPairs:
     """Both tokenizers, and the ids they give to stretches of text, kept for the first ``most`` short ones."""
 
-    def __init__(self, bpe_json: str, piece_model: bytes, most: int = 400_000):
+    def __init__(self, bpe_json: str, piece_model: bytes, most: int = 200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.bpe = Tokenizer.from_str(bpe_json)
         self.bpe.encode_special_tokens = True
@@ -77,24 +83,26 @@ class TokenPairs:
         # What is written for a token that others of its group follow, and for the last one.
         self.written = [f"{i}{mark}" for size, last in ((self.size_a, "|"), (self.size_b, ";")) for i in range(size)
                         for mark in (",", last)]
-        self.known: dict[str, tuple[bytes, bytes] | None] = {}
+        self.ids_a: dict[str, bytes] = {}
+        self.ids_b: dict[str, bytes] = {}
+        self.changed: set[str] = set()
         self.most = most
 
     def encode(self, texts: list[list[str]]) -> list[tuple[bytes, bytes] | None]:
         """Ids of each text, given as stretches, by both tokenizers; None where tokens don't spell the text."""
-        new = list({s for parts in texts for s in parts if s not in self.known})
+        new = list(set(itertools.chain.from_iterable(texts)) - self.ids_a.keys())
         by_bpe = [e.ids for e in self.bpe.encode_batch_fast([f" {s}" for s in new], add_special_tokens=False)]
         spelled = self.bpe.decode_batch(by_bpe, skip_special_tokens=False)
         for s, a, back, b in zip(new, by_bpe, spelled, self.piece.encode(new, num_threads=1)):
-            same = back == f" {s}" and b"".join(map(self.bytes_b.__getitem__, b)) == f" {s}".encode()
-            self.known[s] = (np.array(a, "<u4").tobytes(), np.array(b, "<u4").tobytes()) if same else None
-        found = []
-        for parts in texts:
-            ids = list(map(self.known.__getitem__, parts))
-            found.append(None if not ids or None in ids else tuple(map(b"".join, zip(*ids))))
-        for place, s in enumerate(new, len(self.known) - len(new)):
-            if place >= self.most or len(s) > 50:
-                del self.known[s]
+            self.ids_a[s], self.ids_b[s] = array("I", a).tobytes(), array("I", b).tobytes()
+            if back != f" {s}" or b"".join(map(self.bytes_b.__getitem__, b)) != f" {s}".encode():
+                self.changed.add(s)
+        found = [(b"".join(map(self.ids_a.__getitem__, parts)), b"".join(map(self.ids_b.__getitem__, parts)))
+                 if parts and self.changed.isdisjoint(parts) else None for parts in texts]
+        room = max(0, self.most - len(self.ids_a) + len(new))
+        for s in [*new[room:], *(s for s in new[:room] if len(s) > 50)]:
+            del self.ids_a[s], self.ids_b[s]
+            self.changed.discard(s)
         return found
 
     def describe(self, texts: list[str | None]) -> list[dict]:
@@ -153,18 +161,20 @@ def align_tokens(docs: DataFrame, bpe_path: str, piece_path: str, text: str = "t
     """
     with open(bpe_path, encoding="utf-8") as bpe, open(piece_path, "rb") as piece:
         shared = docs.sparkSession.sparkContext.broadcast((bpe.read(), piece.read()))
-    fields = [(c, pa.int64()) for c in COUNTS] + [("groups_sha256", pa.string()), ("links", pa.list_(pa.int64())),
-                                                   ("times", pa.list_(pa.int64()))]
-
-    @F.arrow_udf(", ".join(["struct<n_a: bigint", "n_b: bigint", "n_groups: bigint", "n_links: bigint", "groups_sha256: string",
-                            "links: array<bigint>", "times: array<bigint>>"]))
-    def described(texts: pa.Array) -> pa.Array:
-        pairs = _pairs(*shared.value)
-        parts = [pa.array(pairs.describe(chunk), pa.struct(fields)) for chunk in chunks(value.as_py() for value in texts)]
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.struct(fields))
-
-    kept = [c for c in docs.columns if c != text and c not in dict(fields)]
-    return docs.select(*kept, described(F.col(text)).alias("_aligned")).select(*kept, "_aligned.*")
+    fields = {**{c: "bigint" for c in COUNTS}, "groups_sha256": "string", "links": "array<bigint>", "times": "array<bigint>"}
+    kept = docs.select(*[c for c in docs.columns if c != text and c not in fields], F.col(text).alias("_text"))
+    schema = StructType(kept.drop("_text").schema.fields + StructType.fromDDL(", ".join(map(" ".join, fields.items()))).fields)
+
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs, types = _pairs(*shared.value), [pa.int64()] * len(COUNTS) + [pa.string()] + [pa.list_(pa.int64())] * 2
+        for batch in batches:
+            at = 0
+            for texts in chunks(value.as_py() for value in batch["_text"]):
+                rows = pa.array(pairs.describe(texts), pa.struct(list(zip(fields, types))))
+                yield pa.RecordBatch.from_arrays([*batch.slice(at, len(texts)).columns[:-1], *rows.flatten()], schema.names)
+                at += len(texts)
+
+    return kept.mapInArrow(described, schema)
 
 
 def add_agreement(aligned: DataFrame, size_b: int, *, heavy_share: float = 1e-5) -> DataFrame:

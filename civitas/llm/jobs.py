@@ -8,7 +8,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitas.llm import alignment, grading, hnsw, language, mixing, ngrams, packing, quality, simhash, token_counts, urls
+from civitas.llm import alignment, grading, hnsw, language, mixing, ngrams, packing, quality, retrieval, simhash, token_counts, urls
 from civitas.llm.text import held_out, stored
 
 ROWS_PER_SHARD = 5000
@@ -117,3 +117,8 @@ def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     size_b = sentencepiece.SentencePieceProcessor(model_file=pieces).get_piece_size()
     return (alignment.add_agreement(aligned, size_b)
             .select("doc_id", *alignment.COUNTS, "n_best", "count_sum", "groups_sha256"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match the words of each benchmark item best."""
+    return retrieval.rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
