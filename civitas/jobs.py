@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from civitas import storage
-from civitas.operators import changes, integrity, load, navigation
-from civitas.plans import activity, profiling, reports
+from civitas.operators import changes, handover, integrity, load, navigation
+from civitas.plans import activity, forecast, profiling, reports
 from civitas.sources.tables import load_tables
 
 
@@ -172,6 +172,20 @@ def client_history(spark, tables_dir):
     return activity.client_history(_usage(spark, tables_dir))
 
 
+def client_flows(spark, tables_dir):
+    """How often clients move between institutions from one visit day to the next."""
+    return activity.client_flows(_usage(spark, tables_dir))
+
+
+LAST_FULL_YEAR = 2026
+
+
+def usage_forecast(spark, tables_dir):
+    """Each institution's monthly uses for the coming year, and for the last full year as a test."""
+    monthly = storage.write_table(forecast.monthly_uses(_usage(spark, tables_dir)), storage.fresh_dir(spark, "monthly_uses"))
+    return forecast.usage_forecast(monthly, LAST_FULL_YEAR)
+
+
 def monthly_running_value(spark, tables_dir):
     """Monthly list value per institution and its running total over the months."""
     db = _db(spark, tables_dir, "service_usage", "service")
@@ -319,6 +333,12 @@ def usage_mismatches(spark, tables_dir):
     return navigation.usage_mismatches(db["service_usage"], db["employee"], db["institution_client"])
 
 
+def usage_time_faults(spark, tables_dir):
+    """Uses dated before the employee was hired, or recorded before the service took place."""
+    db = _db(spark, tables_dir, "service_usage", "employee")
+    return navigation.usage_time_faults(db["service_usage"], db["employee"])
+
+
 # Integrity -----------------------------------------------------------------
 
 def _all(spark, tables_dir):
@@ -399,6 +419,11 @@ def daily_usage_batch(spark, tables_dir):
 
 # Changes and loads ---------------------------------------------------------
 
+def ministry_handover(spark, tables_dir):
+    """Split all tables into one self-contained set per ministry, stored; returns the rows of each set and table."""
+    return handover.write_handover(_all(spark, tables_dir), storage.fresh_dir(spark, "ministry_handover"))
+
+
 def latest_per_key(spark, tables_dir):
     """Usage reduced to the four-column key: latest service date, then latest arrival, then largest insurance."""
     return changes.latest_usage_per_relational_key(_usage(spark, tables_dir))

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from civitas.functions.columns import (
     SERVICE_KEY,
+    USE_COLUMNS,
     all_set,
     distinct_uses,
+    epoch_days_between,
     institution_ministry,
     institution_sites,
     key_text,
@@ -246,6 +248,19 @@ def usage_mismatches(usage: DataFrame, employee: DataFrame, institution_client:
     return flagged.where(F.col("employee_elsewhere") | F.col("client_unregistered"))
 
 
+def usage_time_faults(usage: DataFrame, employee: DataFrame) -> DataFrame:
+    """Uses dated before their employee was hired, or recorded before the day of the service began (UTC).
+
+    Copies and resends are one use, which counts as early if any of them is. The
+    earliest hire date of an employee's rows counts.
+    """
+    hired = employee.groupBy("employee_id").agg(F.min("hire_date").alias("hired"))
+    return (usage.groupBy(*USE_COLUMNS).agg(F.min("received_at").alias("received_at")).join(hired, "employee_id", "left")
+            .select(*USE_COLUMNS, F.coalesce(F.col("service_date") < F.col("hired"), F.lit(False)).alias("before_hire"),
+                    F.coalesce(epoch_days_between("service_date", "received_at") < 0, F.lit(False)).alias("received_early"))
+            .where("before_hire OR received_early"))
+
+
 def normalize_extract(wide: DataFrame, mapping: dict[str, tuple[list[str], list[str]]]) -> tuple[dict, DataFrame]:
     """Split a flat extract into keyed tables and report keys whose attributes disagree.
 
@@ -363,3 +378,12 @@ f AS (SELECT u.*,
       FROM uses u)
 SELECT * FROM f WHERE employee_elsewhere OR client_unregistered
 """
+
+USAGE_TIME_FAULTS_SQL = """
+WITH u AS (SELECT service_date, oib, employee_id, service_id, institution_id, insurance, min(received_at) AS received_at
+           FROM service_usage GROUP BY ALL),
+h AS (SELECT employee_id, min(hire_date) AS hired FROM employee GROUP BY 1)
+SELECT u.* EXCLUDE (received_at), coalesce(service_date < hired, false) AS before_hire,
+       coalesce(epoch_us(received_at) < epoch_us(CAST(service_date AS TIMESTAMP)), false) AS received_early
+FROM u LEFT JOIN h USING (employee_id) WHERE before_hire OR received_early
+"""

@@ -71,6 +71,26 @@ def busiest_days(usage: DataFrame, k: int = 3) -> DataFrame:
         (F.weekday("service_date") + 1).cast("int").alias("weekday"))
 
 
+def client_flows(usage: DataFrame) -> DataFrame:
+    """How often clients go from one institution to another (or the same) on their next visit day.
+
+    Every institution of a visit day is linked to every one of the client's next
+    visit day. Looking up the next day takes a client's distinct days only, at
+    most one per calendar day; visits then meet by client and day, so a very
+    frequent client's visits spread over many tasks.
+    """
+    visits = (usage.where(F.col("service_date") >= F.lit(HISTORY_START))
+              .select("oib", "service_date", "institution_id").distinct())
+    days = visits.select("oib", "service_date").distinct().withColumn(
+        "next_date", F.lead("service_date").over(Window.partitionBy("oib").orderBy("service_date")))
+    leaving = visits.join(days.where("next_date IS NOT NULL"), ["oib", "service_date"]).select(
+        "oib", F.col("next_date").alias("service_date"), F.col("institution_id").alias("from_institution_id"))
+    links = leaving.join(visits.withColumnRenamed("institution_id", "to_institution_id"), ["oib", "service_date"])
+    per_client = (links.groupBy("from_institution_id", "to_institution_id", "oib").agg(F.count(F.lit(1)).alias("n")))
+    return (per_client.groupBy("from_institution_id", "to_institution_id")
+            .agg(F.sum("n").alias("moves"), F.count(F.lit(1)).alias("clients")))
+
+
 def client_history(usage: DataFrame) -> DataFrame:
     """Each client's uses in order, with visit number and days since the previous use.
 
@@ -366,3 +386,12 @@ WITH r AS (SELECT institution_id, CAST(date_trunc('month', service_date) AS DATE
            FROM service_usage WHERE service_date >= DATE '2018-01-01')
 SELECT institution_id, month, count(*), count(*) FILTER (WHERE delay > 30), max(delay) FROM r GROUP BY 1, 2
 """
+
+CLIENT_FLOWS_SQL = """
+WITH v AS (SELECT DISTINCT oib, service_date, institution_id FROM service_usage WHERE service_date >= DATE '2018-01-01'),
+d AS (SELECT oib, service_date, lead(service_date) OVER (PARTITION BY oib ORDER BY service_date) AS next_date
+      FROM (SELECT DISTINCT oib, service_date FROM v))
+SELECT a.institution_id, b.institution_id, count(*), count(DISTINCT a.oib)
+FROM v a JOIN d ON d.oib = a.oib AND d.service_date = a.service_date
+JOIN v b ON b.oib = a.oib AND b.service_date = d.next_date GROUP BY 1, 2
+"""

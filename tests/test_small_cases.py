@@ -206,7 +206,7 @@ def test_restricted_delete_respects_lists_and_needs_every_child(spark):
     site = frame(spark, "site", [(5, "a", "01000", "m", "k"), (6, "b", "01000", "m", "k")])
     children = {"institution": frame(spark, "institution", [(1, "L1", "I", None, 3, "c", [5, 5, None])])}
     new, report = changes.restricted_delete(site, "site", site.select("location_id"), children)
-    assert {tuple(r) for r in report.collect()} == {(5, False, 1), (6, True, 0)}
+    assert sorted(tuple(r) for r in report.collect()) == [(5, False, 1, [("institution", 1)]), (6, True, 0, [])]
     assert [r.location_id for r in new.collect()] == [5]
     with pytest.raises(ValueError):
         changes.restricted_delete(site, "site", site.select("location_id"), {})
@@ -244,3 +244,24 @@ def test_lists_are_read_from_text(spark):
     df = spark.createDataFrame([("1", "[5, 6]"), ("2", "five")], "institution_id string, location_ids string")
     assert [tuple(r) for r in tables.conform_types(df, "institution").collect()] == [
         (1, [5, 6], []), (2, None, ["location_ids"])]
+
+
+def test_upserts_respect_references_and_arcs(spark):
+    row = lambda i, name="b", department=None, institution=None: (i, "a", name, "e", None, D(2000, 1, 1), department, institution, "r")
+    parents = {"department": frame(spark, "department", [(7, None, None, "m", "c", "n")]),
+               "institution": frame(spark, "institution", [(50, "L1", "I", None, 1, "c", [1])])}
+    stored = frame(spark, "employee", [row(1), row(1), row(2), row(3)])
+    batch = frame(spark, "employee", [row(1, "new", 7), row(1, "new", 7), row(2, "new", 8, 50), row(3, None, None, 51), row(4), row(4, "c")])
+    got = sorted((r.employee_id, r.last_name or "", r.status, list(r.reasons)) for r in changes.upsert_log(stored, batch, "employee", parents=parents).collect())
+    assert got == [(1, "new", "upserted", []), (2, "b", "kept", []), (2, "new", "rejected", ["arc", "orphan:department"]),
+                   (3, "", "rejected", ["null:last_name", "orphan:institution"]), (3, "b", "kept", []),
+                   (4, "b", "rejected", ["duplicate_key"]), (4, "c", "rejected", ["duplicate_key"])]
+
+
+def test_units_move_together_or_not_at_all(spark):
+    ministry = frame(spark, "ministry", [(1, "M", "m", "c"), (2, "M", "m", "c")])
+    agency = frame(spark, "agency", [(10, 2, "d", "c", "a"), (11, 1, "d", "c", "a"), (12, 3, "d", "c", "a"), (13, None, "d", "c", "a")])
+    orders = spark.createDataFrame([(2, 1), (1, 2), (3, 9)], "from_parent_id long, to_parent_id long")
+    new, report = changes.transfer_units(agency, "agency", ministry, orders)
+    assert {r.agency_id: r.ministry_id for r in new.collect()} == {10: 1, 11: 2, 12: 3, 13: None}
+    assert sorted(map(tuple, report.collect())) == [(10, 2, 1, 1, True, None), (11, 1, 2, 1, True, None), (12, 3, 9, 1, False, "missing_parent")]
