@@ -8,8 +8,10 @@ to every worker. A pair's probability is mixed with that of the word alone.
 Pairs for which the filter has no room keep their counts in a table, and a join
 brings them to the texts, so that scores don't depend on the filter's size.
 
-The filter consists of one part per shuffle partition, built where that part's
-n-grams meet.
+The filter consists of parts, built where each part's n-grams meet; larger
+corpora have more of them. Exact counts of the words that make up at least a
+fixed share of all tokens are sent along; the others are too rare for any of
+them to fill a task, and the join brings their counts too.
 """
 
 from __future__ import annotations
@@ -143,17 +145,18 @@ class CountFilter:
         return np.where(self.heavy[place] == words, self.heavy_counts[place], 0)
 
 
-def count_ngrams(texts: DataFrame, text: str = "text", *, heavy_words: int = 1_000_000,
+def count_ngrams(texts: DataFrame, text: str = "text", *, heavy_share: float = 1e-6,
                  filter_bytes: int = 400 << 20) -> DataFrame:
     """One row per part of the model: its share of the filter, exact word counts, and sums.
 
     All texts are counted; a NULL text is an end alone. The filter holds all words
     and pairs. If a part would exceed its share of ``filter_bytes``, its rarest
     pairs go to ``rest`` instead, with the counts the filter would give. ``rest``
-    also has the exact counts of all but the ``heavy_words`` most frequent words.
+    also has the exact counts of words that are less than ``heavy_share`` of all
+    tokens; no more others can exist than its inverse.
     """
     small_batches(texts)
-    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), 2 * texts.rdd.getNumPartitions())
 
     def summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         order = np.argsort(grams, kind="stable")
@@ -168,9 +171,11 @@ def count_ngrams(texts: DataFrame, text: str = "text", *, heavy_words: int = 1_0
             part = (grams % np.uint64(parts)).astype(np.int64)
             order = np.argsort(part, kind="stable")
             cuts = np.searchsorted(part[order], np.arange(parts + 1))
-            rows = [(p, order[cuts[p]:cuts[p + 1]]) for p in range(parts) if cuts[p] < cuts[p + 1]]
+            # Every part gets a row of words, if an empty one, and so learns of all tokens.
+            rows = [(p, order[cuts[p]:cuts[p + 1]]) for p in range(parts) if kind == 0 or cuts[p] < cuts[p + 1]]
             yield pa.RecordBatch.from_pydict({
                 "part": pa.array([p for p, _ in rows], pa.int64()), "kind": pa.array([kind] * len(rows), pa.int32()),
+                "tokens": pa.array([0 if kind else len(words)] * len(rows), pa.int64()),
                 "grams": pa.array([grams[i].tobytes() for _, i in rows], pa.binary()),
                 "counts": pa.array([counts[i].astype(np.uint32).tobytes() for _, i in rows], pa.binary())})
 
@@ -196,9 +201,8 @@ def count_ngrams(texts: DataFrame, text: str = "text", *, heavy_words: int = 1_0
         for q in range(int(levels.max(initial=0))):
             for probe in range(PROBES):
                 bits[_bits(grams[levels > q], q, probe, np.uint64(8 * size))] = True
-        top = np.sort(np.argsort(-n, kind="stable")[: heavy_words // parts])
-        other = np.ones(len(words), bool)
-        other[top] = False
+        top = n >= heavy_share * sum(rows["tokens"].to_pylist())
+        other = ~top
         rest = pa.StructArray.from_arrays([np.concatenate([words[other], both[~kept]]).view(np.int64),
                                            np.concatenate([n[other], _about(of_pairs[~kept])]).astype(float)], ["gram", "n"])
         return pa.table({
@@ -207,7 +211,7 @@ def count_ngrams(texts: DataFrame, text: str = "text", *, heavy_words: int = 1_0
             "heavy": [words[top].tobytes()], "heavy_counts": [n[top].tobytes()],
             "rest": pa.ListArray.from_arrays(pa.array([0, len(rest)], pa.int32()), rest)})
 
-    partials = texts.select(text).mapInArrow(count, "part bigint, kind int, grams binary, counts binary")
+    partials = texts.select(text).mapInArrow(count, "part bigint, kind int, tokens bigint, grams binary, counts binary")
     return stored(partials.groupBy("part").applyInArrow(
         build, "part bigint, bits binary, least double, n_tokens bigint, n_words bigint, heavy binary, heavy_counts binary, "
                "rest array<struct<gram: bigint, n: double>>"), "ngrams")
@@ -215,8 +219,8 @@ def count_ngrams(texts: DataFrame, text: str = "text", *, heavy_words: int = 1_0
 
 def load_filter(model: DataFrame) -> CountFilter:
     """Gather the filter and the frequent words, whose sizes ``count_ngrams`` bounds."""
-    parts = int(model.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = model.select("part", "bits", "least", "n_tokens", "n_words", "heavy", "heavy_counts").toArrow()
+    parts = max(1, len(rows))
     sizes, first, least, at = np.ones(parts, np.uint64), np.zeros(parts, np.int64), np.zeros(parts), 1
     for part, bits, lowest in zip(rows["part"].to_pylist(), rows["bits"], rows["least"].to_pylist()):
         sizes[part], first[part], least[part] = 8 * len(bits.as_buffer()), at, lowest
@@ -224,7 +228,7 @@ def load_filter(model: DataFrame) -> CountFilter:
     heavy = np.frombuffer(b"".join(rows["heavy"].to_pylist()), np.uint64)
     order = np.argsort(heavy)
     total = lambda name: sum(rows[name].to_pylist())
-    # Byte 0 is empty, for parts without any n-gram.
+    # Byte 0 is empty, for a model without any text.
     return CountFilter(np.frombuffer(b"".join([b"\0", *rows["bits"].to_pylist()]), np.uint8), first, sizes, least, total("n_tokens"),
                        total("n_words"), heavy[order], np.frombuffer(b"".join(rows["heavy_counts"].to_pylist()), np.int64)[order])
 

@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civitas.llm.text import GAPS, spaced, words
+from civitas.llm.text import GAPS, spaced, stored, words
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -107,16 +107,16 @@ def thresholds(measured: DataFrame, lang: str = "lang", source: str = "source",
     merged sketches of all. NULL is a language or source like any other.
     """
     usual = measured.select(F.col(lang).alias(LANG), F.col(source).alias(SOURCE), TEXT_HASH, *COUNTS).filter(~base_failed()).distinct()
-    sketched = usual.groupBy(LANG, SOURCE).agg(
-        F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(F.expr(ratio)).alias(k) for k, (ratio, _) in RATIOS.items()])
-    groups = sketched.withColumn("all", F.lit(1))
+    # Stored, since the limits use the sketches at three levels.
+    groups = stored(usual.groupBy(LANG, SOURCE).agg(
+        F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(F.expr(ratio)).alias(k) for k, (ratio, _) in RATIOS.items()]), "sketches")
 
     def merged(keys: list[str], prefix: str) -> DataFrame:
         return groups.groupBy(*keys).agg(F.sum("n").alias(f"{prefix}n"),
                                          *[F.kll_merge_agg_double(k).alias(f"{prefix}{k}") for k in RATIOS])
 
     by_lang = merged([LANG], "lang_").withColumnRenamed(LANG, "_of")
-    chosen = (groups.join(by_lang, F.col(LANG).eqNullSafe(F.col("_of"))).join(merged(["all"], "all_"), "all"))
+    chosen = groups.join(by_lang, F.col(LANG).eqNullSafe(F.col("_of"))).crossJoin(merged([], "all_"))
     limits = []
     for k, (_, least) in RATIOS.items():
         sketch = (F.when(F.col("n") >= least_rows, F.col(k)).when(F.col("lang_n") >= least_rows, F.col(f"lang_{k}"))

@@ -195,8 +195,9 @@ def test_nothing_learned_from_an_empty_table(spark):
     assert grading.grade_texts(empty, grading.fit_grades(empty, 3)).count() == 0
 
 
-def test_counts_behind_text_scores_are_exact(spark, docs):
-    got = {r["doc_id"]: r for r in ngrams.score_texts(docs, ngrams.count_ngrams(docs, heavy_words=16)).collect()}
+@pytest.mark.parametrize("heavy_share", [0.0, 0.02, 2.0])
+def test_counts_behind_text_scores_are_exact(spark, docs, heavy_share):
+    got = {r["doc_id"]: r for r in ngrams.score_texts(docs, ngrams.count_ngrams(docs, heavy_share=heavy_share)).collect()}
     tokens = [[w.encode().lower() for w in WORD.findall(t or "")] + [None] for t in TEXTS]
     count = collections.Counter(itertools.chain(*tokens))
     total = sum(count.values()) + len(count) + 1
