@@ -265,7 +265,7 @@ def score_texts(docs: DataFrame, model: DataFrame, text: str = "text", *, pair_w
         sums = (np.add.reduceat(x, first).tolist() for x in
                 (np.ones(len(words), np.int64), (exact > 0).astype(np.int64), np.log10((exact + 1) / total), np.log10(chance)))
         # Each word, with no gain, is followed by its pair.
-        asked = np.stack([exact == 0, away[where] & (seen > 0) & (about > 0)], 1).ravel()
+        asked = np.stack([(exact == 0) & (about > 0), away[where] & (seen > 0) & (about > 0)], 1).ravel()
         grams = np.stack([words, both[where]], 1).ravel().view(np.int64)[asked]
         gains = np.stack([np.full(len(words), -1.0), gain], 1).ravel()[asked]
         cuts = np.concatenate([[0], np.cumsum(asked)])[2 * first[1:]]
