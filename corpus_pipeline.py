@@ -15,6 +15,20 @@ from civitas.llm.text import stored
 ROWS_PER_SHARD = 2000
 
 
+READ = ("doc_id", "text", "lang", "source")
+
+
+def set_aside(docs: DataFrame) -> DataFrame:
+    """The columns that operators read, and one holding all others, whose names may be ones that operators add."""
+    other = [c for c in docs.columns if c not in READ]
+    return docs.select(*[c for c in docs.columns if c in READ], *([F.struct(*[F.col(f"`{c}`") for c in other]).alias("_other")] if other else []))
+
+
+def as_before(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """Rows of ``set_aside(docs)``, or some of them, with the columns of ``docs`` again."""
+    return found.select(*[F.col(c) if c in READ else F.col("_other")[c].alias(c) for c in docs.columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose main language could be told; texts that are NULL or have no letters go.
 
@@ -24,32 +38,32 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = language.fit_languages(docs)
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    found = language.identify_languages(docs, model)
-    return found.filter(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
+    found = language.identify_languages(set_aside(docs), model)
+    return as_before(found.filter(F.col("lang_pred") != language.UNKNOWN), docs)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text measures lie within the limits of their language and source."""
-    measured = stored(quality.measure(docs), "measured")
-    return quality.judge(measured, quality.thresholds(measured)).filter("kept").select(*docs.columns)
+    measured = stored(quality.measure(set_aside(docs)), "measured")
+    return as_before(quality.judge(measured, quality.thresholds(measured)).filter("kept"), docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id."""
-    marked = stored(simhash.add_fingerprint(docs), "marked")
+    marked = stored(simhash.add_fingerprint(set_aside(docs)), "marked")
     joined = marked.join(simhash.near_duplicates(marked), "simhash")
     first = joined.filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
     # Ids that repeat, or are missing, can leave several rows of a group.
     several = first.groupBy("group").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("group")
-    return (first.join(several, "group", "left_anti").select(*docs.columns)
-            .unionByName(first.join(several, "group", "left_semi").dropDuplicates(["group"]).select(*docs.columns)))
+    return as_before(first.join(several, "group", "left_anti").unionByName(
+        first.join(several, "group", "left_semi").dropDuplicates(["group"])), docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them: not at all, once or twice."""
-    sized = mixing.add_sizes(docs)
+    sized = mixing.add_sizes(set_aside(docs))
     taken = mixing.take_mix(sized, mixing.plan_mix(sized)).filter("copies > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    return as_before(taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
