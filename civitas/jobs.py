@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from civitas import storage
-from civitas.operators import changes, handover, integrity, load, navigation
+from civitas.operators import changes, dependencies, handover, integrity, load, navigation
 from civitas.plans import activity, forecast, profiling, reports
 from civitas.sources.tables import load_tables
 
@@ -393,6 +393,11 @@ def dependency_violations(spark, tables_dir):
                                            ["postal_code"], ["county"], "location_id")
 
 
+def column_dependencies(spark, tables_dir):
+    """All minimal column dependencies of every table, and which of them break the third normal form."""
+    return dependencies.column_dependencies(spark, _all(spark, tables_dir))
+
+
 def integrity_report(spark, tables_dir):
     """Violation counts of every declared rule, stored as a table."""
     report = integrity.integrity_report(_all(spark, tables_dir))
