@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from civitas import storage
-from civitas.operators import changes, dependencies, handover, integrity, load, navigation
-from civitas.plans import activity, forecast, profiling, reports
+from civitas.operators import causes, changes, dependencies, handover, integrity, load, navigation
+from civitas.plans import activity, forecast, profiling, publication, reports
 from civitas.sources.tables import load_tables
 
 
@@ -186,6 +186,11 @@ def usage_forecast(spark, tables_dir):
     return forecast.usage_forecast(monthly, LAST_FULL_YEAR)
 
 
+def open_data_release(spark, tables_dir):
+    """Usage figures for open data: groups of fewer than ten clients are pooled until they are large enough."""
+    return publication.open_data_release(_usage(spark, tables_dir), storage.fresh_dir(spark, "open_data_release"))
+
+
 def monthly_running_value(spark, tables_dir):
     """Monthly list value per institution and its running total over the months."""
     db = _db(spark, tables_dir, "service_usage", "service")
@@ -454,6 +459,11 @@ def load_rejects(spark, tables_dir):
     return _load(spark, tables_dir).rejects
 
 
+def reject_causes(spark, tables_dir):
+    """The faults that make a validated load reject rows beneath them, with how many each blocks."""
+    return causes.reject_causes(_load(spark, tables_dir).rejected, storage.fresh_dir(spark, "reject_causes"))
+
+
 def typed_scan(spark, tables_dir):
     """service_usage read with its declared columns, order and types."""
     from civitas.sources.tables import table_path
