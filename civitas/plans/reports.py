@@ -144,14 +144,15 @@ def insurance_cube(usage: DataFrame, service: DataFrame, institution: DataFrame)
     ``grouping`` is a bit mask of the rolled-up columns: 4 tier, 2 insurance, 1 year.
     """
     tiers = institution.groupBy("institution_id").agg(F.min("tier").alias("tier"))
-    uses = (distinct_uses(usage).where(F.col("service_date").isNotNull())
-            .join(service_prices(service), SERVICE_KEY, "left")
-            .join(tiers, "institution_id", "left")
-            .select("tier", "insurance", F.year("service_date").alias("year"), "price"))
-    return uses.cube("tier", "insurance", "year").agg(
+    # Each use is counted before the cube makes eight copies of every row.
+    counted = (distinct_uses(usage).where(F.col("service_date").isNotNull())
+               .groupBy(*SERVICE_KEY, "insurance", F.year("service_date").alias("year")).agg(F.count(F.lit(1)).alias("uses")))
+    cells = (counted.join(service_prices(service), SERVICE_KEY, "left").join(tiers, "institution_id", "left")
+             .groupBy("tier", "insurance", "year").agg(F.sum("uses").alias("uses"), F.sum(F.col("price") * F.col("uses")).alias("value")))
+    return cells.cube("tier", "insurance", "year").agg(
         F.grouping_id().cast("int").alias("grouping"),
-        F.count(F.lit(1)).alias("uses"),
-        F.sum("price").cast(VALUE).alias("list_value"),
+        F.sum("uses").alias("uses"),
+        F.sum("value").cast(VALUE).alias("list_value"),
     ).select("tier", "insurance", "year", "grouping", "uses", "list_value")
 
 
@@ -173,6 +174,11 @@ def county_coverage(institution: DataFrame, site: DataFrame, institution_client:
             .select("county", "institutions", F.coalesce("clients", F.lit(0).cast("long")).alias("clients")))
 
 
+def _uses_per_client(usage: DataFrame) -> DataFrame:
+    """Uses counted per institution and client, so that joins with several places per institution multiply fewer rows."""
+    return distinct_uses(usage).groupBy("institution_id", "oib").agg(F.count(F.lit(1)).alias("uses"))
+
+
 def county_usage(usage: DataFrame, institution: DataFrame, site: DataFrame) -> DataFrame:
     """Uses, clients and institutions per county of the institution where each use happened.
 
@@ -180,8 +186,8 @@ def county_usage(usage: DataFrame, institution: DataFrame, site: DataFrame) -> D
     summed across counties would be counted several times.
     """
     inst_county = _institution_counties(institution, site)
-    return (distinct_uses(usage).join(inst_county, "institution_id", "inner")
-            .groupBy("county").agg(F.count(F.lit(1)).alias("uses"),
+    return (_uses_per_client(usage).join(inst_county, "institution_id", "inner")
+            .groupBy("county").agg(F.sum("uses").alias("uses"),
                                    F.countDistinct("oib").alias("clients"),
                                    F.countDistinct("institution_id").alias("institutions")))
 
@@ -354,8 +360,8 @@ def site_usage(usage: DataFrame, institution: DataFrame, site: DataFrame) -> Dat
     """
     inst_site = (institution_sites(institution)
                  .join(site.select("location_id").distinct(), "location_id", "left_semi"))
-    return (distinct_uses(usage).join(inst_site, "institution_id", "inner")
-            .groupBy("location_id").agg(F.count(F.lit(1)).alias("uses"),
+    return (_uses_per_client(usage).join(inst_site, "institution_id", "inner")
+            .groupBy("location_id").agg(F.sum("uses").alias("uses"),
                                         F.countDistinct("oib").alias("clients"),
                                         F.countDistinct("institution_id").alias("institutions")))
 
