@@ -159,6 +159,9 @@ def build_index(rows: DataFrame, vec_id: str = "vec_id", vector: str = "embeddin
                 nearest: int = 20) -> DataFrame:
     """One row per shard: its vectors, their ids and the graph's neighbour arrays.
 
+    Every query visits every shard. Larger shards mean less to send, but building
+    a graph takes longer for each of its vectors: about ten times at 20,000 rows.
+
     Equal vectors are one entry with their ``nearest`` + 1 smallest ids, since no
     search returns more of them. Vectors that are NULL, zero, or hold a NULL or
     non-finite component are left out, and so are those without the most common
@@ -195,11 +198,12 @@ def _load(row: dict) -> tuple[np.ndarray, Graph]:
 
 
 def search_index(index: DataFrame, queries: DataFrame, vec_id: str = "vec_id", vector: str = "embedding", *,
-                 nearest: int = 20, width: int = 160, block_rows: int = 1000) -> DataFrame:
+                 nearest: int = 20, width: int = 160, block_rows: int = 10_000) -> DataFrame:
     """The ``nearest`` vectors found for each query, itself excluded: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Ties go to the smaller id. Blocks of queries meet every shard; the best of
-    all shards are merged. A query with an unusable vector returns nothing.
+    all shards are merged. Each block gets its own copy of the index, so blocks
+    are large, and a task searches for part of its block at a time. A query with an unusable vector returns nothing.
     """
     shards = index.select("shard", (F.length("vectors") / 8 / F.col("size")).cast("int").alias("components")).collect()
     asked = usable(queries, vec_id, vector).withColumnRenamed("id", "query_id")
@@ -214,16 +218,17 @@ def search_index(index: DataFrame, queries: DataFrame, vec_id: str = "vec_id", v
         if block.num_rows and shard.num_rows:
             row = shard.to_pylist()[0]
             vectors, graph = _load(row)
-            asked_vectors = np.array(block["vector"].to_pylist())
-            scale = np.sqrt(np.einsum("nd,nd->n", asked_vectors, asked_vectors))[:, None]
-            found, _ = graph.search((asked_vectors / scale).astype(np.float32), min(width, len(vectors)), len(vectors))
-            for query, value, places in zip(block["query_id"].to_pylist(), asked_vectors, found):
-                places = places[places >= 0]
-                scores = np.einsum("nd,d->n", vectors[places], value)
-                near = sorted((-s, i) for s, p in zip(scores.tolist(), places) for i in row["ids"][p] if i != query)[:nearest]
-                result["query_id"] += [query] * len(near)
-                result["vec_id"] += [i for _, i in near]
-                result["score"] += [-s for s, _ in near]
+            for some in block.to_batches(BATCH):
+                asked_vectors = np.array(some["vector"].to_pylist())
+                scale = np.sqrt(np.einsum("nd,nd->n", asked_vectors, asked_vectors))[:, None]
+                found, _ = graph.search((asked_vectors / scale).astype(np.float32), min(width, len(vectors)), len(vectors))
+                for query, value, places in zip(some["query_id"].to_pylist(), asked_vectors, found):
+                    places = places[places >= 0]
+                    scores = np.einsum("nd,d->n", vectors[places], value)
+                    near = sorted((-s, i) for s, p in zip(scores.tolist(), places) for i in row["ids"][p] if i != query)[:nearest]
+                    result["query_id"] += [query] * len(near)
+                    result["vec_id"] += [i for _, i in near]
+                    result["score"] += [-s for s, _ in near]
         return pa.table(result, pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())]))
 
     found = (sent.groupBy("shard", "block").cogroup(offered.groupBy("shard", "block"))

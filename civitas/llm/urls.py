@@ -4,7 +4,8 @@ The first filter holds the listed keys, the second those other keys of the
 corpus that the first one takes for listed, the third the listed keys that the
 second one takes for such errors, and so on until no error is left. Since every
 key that can be asked for was tried, answers are exact, though the filters take
-a few bits a key and no page is joined with the list.
+a few bits a key and no page is joined with the list. Only a list too long to be
+sent to all workers is joined instead, with the same verdicts.
 """
 
 from __future__ import annotations
@@ -67,24 +68,22 @@ def _held(shared: Broadcast, level: int):
     return held
 
 
-def build_cascade(listed: DataFrame, universe: DataFrame, *, most_bytes: int = 256 << 20) -> Cascade:
+def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
     """A cascade that tells exactly which keys of ``universe`` are ``listed`` (both: distinct ``key``).
 
-    Filters are sent to all workers; a list whose first filter would exceed
-    ``most_bytes`` raises an error.
+    Filters are sent to all workers and take about 20 bits for each listed key.
     """
     spark, cascade = universe.sparkSession, Cascade()
     inside, outside = stored(universe.join(listed, "key", "left_semi"), "inside"), universe.join(listed, "key", "left_anti")
     while count := inside.count():
-        level, size = len(cascade.filters), max(8, count * BITS_PER_KEY // 8)
-        if size > most_bytes:
-            raise ValueError(f"{count} keys need a filter of {size} bytes, more than {most_bytes}")
+        level, size = len(cascade.filters), 8 * max(1, count * BITS_PER_KEY // 64)
+        # The driver gets whole words of the filter, so it never holds more than a few times its size.
         found = (inside.select(F.explode(_set_bits(level, size)("key")).alias("bit"))
-                 .groupBy(F.shiftright("bit", 3).alias("byte"))
-                 .agg(F.bit_or(F.call_function("shiftleft", F.lit(1), (F.col("bit") % 8).cast("int"))).alias("value")).toArrow())
-        bits = np.zeros(size, np.uint8)
-        bits[found["byte"].to_numpy()] = found["value"].to_numpy()
-        cascade.filters.append(bits)
+                 .groupBy(F.shiftright("bit", 6).alias("place"))
+                 .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("bit") % 64).cast("int"))).alias("value")).toArrow())
+        filled = np.zeros(size // 8, "<i8")
+        filled[found["place"].to_numpy()] = found["value"].to_numpy()
+        cascade.filters.append(filled.view(np.uint8))
         taken_for_listed = _held(spark.sparkContext.broadcast(cascade), level)
         inside, outside = stored(outside.filter(taken_for_listed("key")), "errors"), inside
     return cascade
@@ -105,14 +104,16 @@ def rule_keys(host: str, path: str, lengths: list[int]) -> list[str]:
     return [key for h, key in sorted(keys, key=lambda x: (-len(x[1]), -len(x[0])))]
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", *, otherwise: str = "allow") -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", *, otherwise: str = "allow",
+               most_bytes: int = 256 << 20) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to pages.
 
     ``rules`` has a ``host`` and ``path`` to fit, and a ``verdict``. A rule fits
     its host and all hosts below it, where the path starts with the rule's. The
     longest that fits decides; repeated rules with several verdicts take the
     smallest. Without one, ``rule`` is NULL and the verdict ``otherwise``, since
-    the URL is on no list. Rows stay as they are.
+    the URL is on no list. Rows stay as they are. Rules whose filters would
+    exceed ``most_bytes`` are joined with the distinct starts of URLs instead.
     """
     rules = rules.filter("host is not null and path is not null and verdict is not null")
     rules = rules.groupBy(F.concat("host", "path").alias("key"), F.length("path").alias("n")).agg(F.min("verdict").alias("verdict"))
@@ -126,8 +127,15 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", *, otherwis
     split = split_url(pages, url)
     # Paths count only as far as the longest rule reaches, which leaves few distinct keys.
     start = F.substring("path", 1, max(lengths, default=0))
-    universe = stored(split.select("host", start.alias("path")).distinct().select(F.explode(keys("host", "path")).alias("key")).distinct(),
-                      "url_keys")
+    starts = split.select("host", start.alias("path")).distinct()
+    if rules.count() * BITS_PER_KEY // 8 > most_bytes:
+        fitting = (starts.select(F.col("host").alias("_host"), F.col("path").alias("_start"), F.posexplode(keys("host", "path")).alias("at", "key"))
+                   .join(rules.select("key", F.col("verdict").alias("_verdict")), "key")
+                   .groupBy("_host", "_start").agg(F.min(F.struct("at", "_verdict", "key")).alias("_first")))
+        return (split.join(fitting, (F.col("host") == F.col("_host")) & (start == F.col("_start")), "left")
+                .withColumns({"rule": F.col("_first.key"), "verdict": F.coalesce("_first._verdict", F.lit(otherwise))})
+                .drop("_host", "_start", "_first"))
+    universe = stored(starts.select(F.explode(keys("host", "path")).alias("key")).distinct(), "url_keys")
     cascades = {v: build_cascade(rules.filter(F.col("verdict") == v).select("key").distinct(), universe) for v in verdicts}
     shared = pages.sparkSession.sparkContext.broadcast(cascades)
 

@@ -241,12 +241,15 @@ def test_every_pair_counts_whatever_the_filter_holds(spark, filter_bytes):
     assert np.mean(off) < 0.2 and [got[i] for i in range(len(texts))] == pytest.approx(want, rel=0.05)
 
 
-def test_url_rules_match_a_plain_search(spark):
+@pytest.mark.parametrize("most_bytes", [1 << 20, 0], ids=["filters", "join"])
+def test_url_rules_match_a_plain_search(spark, most_bytes):
     rules = [("com", "/", "allow"), ("a.com", "/en/", "block"), ("www.a.com", "/en/", "allow"), ("net", "/f", "block"), ("net", "/f", "block")]
     asked = [f"http://{h}{p}" for h in ("a.com", "www.a.com", "WWW.x.a.com", "b.net", "com", "xcom", "", "a.com:80")
              for p in ("", "/", "/en/1?x=/f", "/fr#a", "/enx")] + [None, "a.com/en/", "x://"]
     pages = spark.createDataFrame([(i, u, "old") for i, u in enumerate(asked)], "page_id long, url string, rule string")
-    got = {r["page_id"]: r for r in urls.judge_urls(pages, spark.createDataFrame(rules, "host string, path string, verdict string")).collect()}
+    judged = urls.judge_urls(pages, spark.createDataFrame(rules, "host string, path string, verdict string"), most_bytes=most_bytes)
+    got = {r["page_id"]: r for r in judged.collect()}
+    assert len(got) == judged.count() == len(asked)
     for i, url in enumerate(asked):
         m = re.search("://([^/?#]*)([^?#]*)", url or "")
         host, path = (m[1].lower(), m[2]) if m else ("", "")
