@@ -56,7 +56,7 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fingerprint of every document and the smallest id among its near duplicates."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     found = stored(simhash.add_fingerprint(docs).drop("text"), "simhash")
-    return (found.join(simhash.near_duplicates(found), "simhash")
+    return (found.join(simhash.near_duplicates(found).hint("merge"), "simhash")
             .select("doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id"))
 
 

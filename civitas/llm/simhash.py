@@ -115,7 +115,8 @@ def near_links(fingerprints: DataFrame, *, distance: int = 4, block_rows: int =
     shared = (keys.groupBy("chain", "part").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
               .select("chain", "part", F.ceil(F.col("n") / block_rows).alias("blocks")))
     own = F.pmod(F.xxhash64("simhash"), F.col("blocks"))
-    blocks = (keys.join(shared, ["chain", "part"])
+    # Both sides grow with the texts, so neither is sent through the driver.
+    blocks = (keys.join(shared.hint("merge"), ["chain", "part"])
               .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .groupBy("chain", "part", F.least("own", "other"), F.greatest("own", "other"))
               .agg(F.collect_list("simhash").alias("found")))
@@ -141,7 +142,7 @@ def near_duplicates(fingerprinted: DataFrame, doc_id: str = "doc_id", *, distanc
     """
     distinct = stored(fingerprinted.groupBy("simhash").agg(F.min(doc_id).alias("first_id")), "fingerprints")
     components = connected_components(near_links(distinct, distance=distance))
-    grouped = (distinct.join(components, distinct.simhash == components.node, "left")
+    grouped = (distinct.join(components.hint("merge"), distinct.simhash == components.node, "left")
                .select("simhash", F.coalesce("component", "simhash").alias("group"), "first_id"))
     first = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    return grouped.join(first, "group").select("simhash", "group", "component_id")
+    return grouped.join(first.hint("merge"), "group").select("simhash", "group", "component_id")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import collections
+import contextlib
+import io
 import itertools
 import os
 import random
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from civitas.llm import chat, grading, hnsw, language, mixing, ngrams, packing, quality, simhash, urls
+from civitas.llm.text import stored
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 TEXTS = [None, "", " \n\t", "one", "a b c d a b c d", "same\nsame\n\n same\n# | x", "a b c d e f a b c d e g a b c d e",
@@ -107,6 +110,14 @@ def test_fingerprints_join_all_near_texts(spark):
         {x: find(x) for x in signed if sum(find(x) == find(y) for y in signed) > 1}
 
 
+def test_links_are_joined_without_copies_for_every_executor(spark):
+    prints = stored(spark.range(50).select(F.col("id").alias("simhash"), F.col("id").alias("doc_id")), "prints")
+    for found in (simhash.near_links(prints), simhash.near_duplicates(prints)):
+        with contextlib.redirect_stdout(io.StringIO()) as plan:
+            found.explain()
+        assert "SortMergeJoin" in plan.getvalue() and "Broadcast" not in plan.getvalue()
+
+
 def test_fingerprint_of_odd_texts(docs):
     got = [r["simhash"] for r in simhash.add_fingerprint(docs).collect()]
     assert got[:3] == [0, 0, 0] and got[-1] == got[-2] != 0
