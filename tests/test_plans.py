@@ -80,3 +80,10 @@ def test_results_do_not_depend_on_partitioning(db, name):
     many = dict(db, service_usage=db["service_usage"].repartition(7))
     a, b = builders(one)[name](), builders(many)[name]()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_workload_shuffles_uses_once(db):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        activity.employee_workload(db["service_usage"]).explain()
+    assert out.getvalue().count("Exchange ") == 1 and "Expand" not in out.getvalue()
