@@ -102,3 +102,10 @@ def test_snapshot_load_matches_simulation(spark, data_dir):
 def test_load_jobs_registered(spark, small_dir):
     assert jobs.snapshot_load(spark, small_dir).count() == len(catalog.TABLES)
     assert set(jobs.load_rejects(spark, small_dir).columns) == {"table_name", "row_key", "rows", "reasons"}
+
+
+def test_rows_meet_few_faults_without_a_shuffle(spark, small_dir, capsys):
+    from civitas.operators import load
+    db = load_tables(spark, small_dir)
+    load.validate(db["service_usage"], "service_usage", db, db).explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
