@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from civitas import catalog
+from civitas import catalog, storage
 from civitas.functions.columns import SERVICE_KEY, USAGE_KEY, USE_COLUMNS, all_set, service_prices
 
 VALUE = "decimal(22,2)"
@@ -183,50 +183,51 @@ def usage_stream_ingest(spark: SparkSession, source: DataFrame, client: DataFram
     cols = catalog.TABLES["service_usage"].column_names
     stored_path, rejects_path, claims_path = f"{out_dir}/stored", f"{out_dir}/quarantine", f"{out_dir}/claims"
     withdrawn_path = f"{out_dir}/withdrawn"
-    clients = client.select("oib").distinct().withColumn("_client", F.lit(True))
-    staff = employee.select("employee_id").distinct().withColumn("_employee", F.lit(True))
-    services = service.select(*SERVICE_KEY).distinct().withColumn("_service", F.lit(True))
+    parents = {"client": (client, ["oib"]), "employee": (employee, ["employee_id"]), "service": (service, SERVICE_KEY)}
 
     def process(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        rows = (batch.select(*cols).distinct()
-                .join(clients, "oib", "left").join(staff, "employee_id", "left").join(services, SERVICE_KEY, "left"))
+        # Rows are shuffled once, by key: copies, first arrivals and earlier claims all meet there.
+        rows = batch.select(*cols).repartition(*USAGE_KEY).distinct()
+        for name, (parent, key) in parents.items():
+            # Stored, since unknown references are usually few enough to be sent to the rows.
+            unknown = batch.select(*key).where(all_set(key)).distinct().join(parent.select(*key), key, "left_anti")
+            unknown = storage.write_table(unknown, storage.fresh_dir(s, "unknown_references"))
+            rows = rows.join(unknown.withColumn(f"_no_{name}", F.lit(True)), key, "left")
         invalid = F.array_compact(F.array(
             *[F.when(F.col(c).isNull(), F.lit(f"null:{c}")) for c in USE_COLUMNS],
-            F.when(F.col("oib").isNotNull() & F.col("_client").isNull(), F.lit("orphan:client")),
-            F.when(F.col("employee_id").isNotNull() & F.col("_employee").isNull(), F.lit("orphan:employee")),
-            F.when(all_set(SERVICE_KEY) & F.col("_service").isNull(), F.lit("orphan:service"))))
-        rows = rows.withColumn("_invalid", invalid).drop("_client", "_employee", "_service")
-        valid = rows.where(F.size("_invalid") == 0)
-        firsts = valid.groupBy(*USAGE_KEY).agg(F.min("received_at").alias("_first"))
-        at_first = (valid.join(firsts, USAGE_KEY, "inner").where(F.col("received_at") == F.col("_first"))
-                    .groupBy(*USAGE_KEY).agg(F.count(F.lit(1)).alias("_tied"), F.min("insurance").alias("_insurance")))
+            *[F.when(F.col(f"_no_{name}"), F.lit(f"orphan:{name}")) for name in parents]))
+        is_valid, same_key = F.size("_invalid") == 0, Window.partitionBy(*USAGE_KEY)
+        at_first = is_valid & (F.col("received_at") == F.col("_first"))
+        rows = (rows.select(*cols, invalid.alias("_invalid"))
+                .withColumn("_first", F.min(F.when(is_valid, F.col("received_at"))).over(same_key))
+                .withColumn("_tied", F.count(F.when(at_first, F.lit(1))).over(same_key))
+                .withColumn("_insurance", F.min(F.when(at_first, F.col("insurance"))).over(same_key)))
         # Only claims inside the batch's date range can match; claims are stored
         # by service month, so the rest of the history is pruned by folder.
-        lo, hi = valid.agg(F.min("service_date"), F.max("service_date")).first()
+        lo, hi = batch.agg(F.min("service_date"), F.max("service_date")).first()
         claimed = (_earlier_keys(s, claims_path, batch_id, lo, hi, "received_at timestamp, insurance string, sole boolean, ")
                    .select(*USAGE_KEY, F.struct("received_at", "insurance", "sole").alias("_claim")))
-        judged = (rows.join(firsts, USAGE_KEY, "left").join(at_first, USAGE_KEY, "left").join(claimed, USAGE_KEY, "left"))
-        is_valid = F.size("_invalid") == 0
         ties_claim = is_valid & F.coalesce(F.col("received_at") == F.col("_claim.received_at"), F.lit(False))
         is_copy = ties_claim & (F.col("insurance") == F.col("_claim.insurance"))
         reasons = F.when(~is_valid, F.col("_invalid")).otherwise(F.array_compact(F.array(
             F.when(ties_claim, F.lit("ambiguous_key"))
             .when(F.col("_claim").isNotNull() | (F.col("received_at") > F.col("_first")), F.lit("duplicate_key"))
             .when((F.col("received_at") == F.col("_first")) & (F.col("_tied") > 1), F.lit("ambiguous_key")))))
-        judged = (judged.where(~F.coalesce(is_copy, F.lit(False)))
-                  .select(*cols, reasons.alias("reasons"), F.when(ties_claim, F.col("_claim")).alias("_claim")).checkpoint())
+        # Claims grow only by keys no earlier micro-batch has claimed, one row for each.
+        claims = at_first & F.col("_claim").isNull() & (F.col("insurance") == F.col("_insurance"))
+        judged = storage.write_table(
+            rows.join(claimed, USAGE_KEY, "left").where(~F.coalesce(is_copy, F.lit(False)))
+            .select(*cols, reasons.alias("reasons"), F.when(ties_claim, F.col("_claim")).alias("_claim"),
+                    F.coalesce(claims, F.lit(False)).alias("_claims"), (F.col("_tied") == 1).alias("sole")),
+            storage.fresh_dir(s, "judged"))
         withdrawn = (judged.where("_claim.sole").select(*USAGE_KEY, "_claim.received_at", "_claim.insurance").distinct()
                      .join(_earlier_keys(s, withdrawn_path, batch_id, lo, hi), USAGE_KEY, "left_anti").select(*cols))
         _write_batch(judged.where(F.size("reasons") == 0).select(*cols), stored_path, batch_id)
         _write_batch(judged.where(F.size("reasons") > 0).select(*cols, "reasons")
                      .unionByName(withdrawn.withColumn("reasons", F.array(F.lit("ambiguous_key")))), rejects_path, batch_id)
         _write_batch(withdrawn, withdrawn_path, batch_id, by_month=True)
-        # Claims grow only by keys no earlier micro-batch has claimed.
-        new_claims = (firsts.join(at_first, USAGE_KEY).join(claimed, USAGE_KEY, "left_anti")
-                      .select(*USAGE_KEY, F.col("_first").alias("received_at"), F.col("_insurance").alias("insurance"),
-                              (F.col("_tied") == 1).alias("sole")))
-        _write_batch(new_claims, claims_path, batch_id, by_month=True)
+        _write_batch(judged.where("_claims").select(*USAGE_KEY, "received_at", "insurance", "sole"), claims_path, batch_id, by_month=True)
 
     _run(source, process, checkpoint)
     schema = catalog.TABLES["service_usage"].schema

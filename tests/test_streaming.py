@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.errors import AnalysisException
 
-from civitas import catalog
+from civitas import catalog, storage
 from civitas.streaming import usage as streaming
 
 
@@ -63,6 +63,17 @@ def test_ingest(spark, arriving, service, tmp_path):
         (3, "b", "duplicate_key"), (7, "a", "ambiguous_key"), (7, "b", "ambiguous_key")]
 
 
+def test_ingest_shuffles_arriving_rows_once(spark, service, tmp_path, monkeypatch, capsys):
+    spark.createDataFrame(ROWS, catalog.TABLES["service_usage"].schema).write.parquet(str(tmp_path / "in/0"))
+    write = storage.write_table
+    monkeypatch.setattr(storage, "write_table", lambda df, path: "/judged/" in path and df.explain() or write(df, path))
+    ids = spark.createDataFrame([(1, 1)], "oib long, employee_id long")
+    streaming.usage_stream_ingest(spark, streaming.usage_stream(spark, str(tmp_path / "in/*")), ids, ids, service,
+                                  str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    # One for the rows and one for earlier claims.
+    assert 1 <= capsys.readouterr().out.count("Exchange hashpartitioning") <= 2
+
+
 def test_unreadable_state_is_an_error(spark, tmp_path):
     assert streaming._state(spark, str(tmp_path / "none"), "a long").count() == 0
     (tmp_path / "state").mkdir()
