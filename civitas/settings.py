@@ -27,9 +27,6 @@ CLUSTER_SETTINGS: dict[str, str] = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
-    # Streams remember every use they have counted; RocksDB keeps that on disk instead of in memory.
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Checkpoint files go once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Bloom-filter runtime filters prune the fact-table side of selective joins.

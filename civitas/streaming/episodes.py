@@ -3,9 +3,9 @@
 An episode is a longest run of one client's uses without a gap of more than 30
 days. It is held in parts, one for each institution visited. Parts of any two
 record sets merge into the parts of both sets together, so the order of arrival
-and the borders of micro-batches don't matter. Each micro-batch stores the parts
-of its own new uses; every few batches all parts so far are merged and stored
-as one, which keeps both the writing and the reading short.
+and the borders of micro-batches don't matter. Each micro-batch stores its new
+uses, each of them a part; every few batches all parts so far are merged and
+stored as one, which keeps both the writing and the reading short.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from civitas.plans.activity import HISTORY_START
 from civitas.streaming.usage import _run, _state, _write_batch
 
 PART = "oib long, institution_id long, first_date date, last_date date, uses long"
+USE = "service_date date, oib long, employee_id long, service_id long, institution_id long, insurance string"
 
 
 def merge_parts(parts: DataFrame, gap_days: int = 30) -> DataFrame:
@@ -40,14 +41,17 @@ def merge_parts(parts: DataFrame, gap_days: int = 30) -> DataFrame:
 
 def _parts_until(spark: SparkSession, out_dir: str, batch_id: int | None = None) -> DataFrame:
     """Parts that together hold all uses of the micro-batches up to ``batch_id``, or of all."""
-    def stored(name: str) -> DataFrame:
-        rows = _state(spark, f"{out_dir}/{name}", f"{PART}, batch_id long")
+    def stored(name: str, schema: str) -> DataFrame:
+        rows = _state(spark, f"{out_dir}/{name}", f"{schema}, batch_id long")
         return rows if batch_id is None else rows.where(F.col("batch_id") <= batch_id)
 
-    merged = stored("merged")
+    merged = stored("merged", PART)
     last = merged.agg(F.max("batch_id")).first()[0]
     last = -1 if last is None else last
-    return merged.where(F.col("batch_id") == last).unionByName(stored("parts").where(F.col("batch_id") > last)).drop("batch_id")
+    date = F.col("service_date")
+    uses = (stored("uses", USE).where(F.col("batch_id") > last)
+            .select("oib", "institution_id", date.alias("first_date"), date.alias("last_date"), F.lit(1).cast("long").alias("uses")))
+    return merged.where(F.col("batch_id") == last).drop("batch_id").unionByName(uses)
 
 
 def care_episodes(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -60,21 +64,27 @@ def care_episodes(spark: SparkSession, out_dir: str) -> DataFrame:
 def update_care_episodes(spark: SparkSession, source: DataFrame, out_dir: str, checkpoint: str, merge_every: int = 10) -> DataFrame:
     """Add all waiting usage records of a stream to the stored episodes and return them.
 
-    Copies and resends of a use count once, however far apart they arrive: the
-    query's state store remembers each use, so no stored record is read again.
-    On a cluster keep that state in RocksDB (``civitas.settings``). Uses without
+    Copies and resends of a use count once, however far apart they arrive: each
+    micro-batch is compared with the stored uses between its first and last
+    date. They lie on disk, so memory doesn't grow with the history. Uses without
     a client or a real date are left out. After a restart the query goes on from
     ``checkpoint``; a repeated micro-batch replaces what its first attempt wrote.
     """
     uses = (source.where(F.col("oib").isNotNull() & (F.col("service_date") >= F.lit(HISTORY_START)))
-            .select(*USE_COLUMNS).dropDuplicates())
+            .select(*USE_COLUMNS))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        days = (batch.groupBy("oib", "institution_id", F.col("service_date").alias("first_date"))
-                .agg(F.max("service_date").alias("last_date"), F.count(F.lit(1)).alias("uses")))
-        _write_batch(merge_parts(days), f"{out_dir}/parts", batch_id)
+        s = batch.sparkSession
+        first, last = batch.agg(F.min("service_date"), F.max("service_date")).first()
+        earlier = (_state(s, f"{out_dir}/uses", f"{USE}, batch_id long")
+                   .where((F.col("batch_id") < batch_id)
+                          & F.col("service_date").between(F.lit(first).cast("date"), F.lit(last).cast("date"))))
+        new = (batch.withColumn("_new", F.lit(True))
+               .unionByName(earlier.drop("batch_id").withColumn("_new", F.lit(False)))
+               .groupBy(*USE_COLUMNS).agg(F.min("_new").alias("_new")).where("_new").drop("_new"))
+        _write_batch(new, f"{out_dir}/uses", batch_id)
         if (batch_id + 1) % merge_every == 0:
-            _write_batch(merge_parts(_parts_until(batch.sparkSession, out_dir, batch_id)), f"{out_dir}/merged", batch_id)
+            _write_batch(merge_parts(_parts_until(s, out_dir, batch_id)), f"{out_dir}/merged", batch_id)
 
     _run(uses, process, checkpoint)
     return care_episodes(spark, out_dir)

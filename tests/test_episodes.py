@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,3 +42,16 @@ def test_late_use_joins_two_episodes(spark):
     assert arrive("a", [(0, 1), (0, 1), (30, 1), (61, 2)]) == [(0, 30, 2, 1), (61, 61, 1, 1)]
     assert arrive("b", [(31, 3), (0, 1)]) == [(0, 61, 4, 3)]
     assert arrive("c", [(-31, 1)]) == [(-31, -31, 1, 1), (0, 61, 4, 3)]
+
+
+def test_counted_uses_are_remembered_on_disk(spark):
+    """A resend counts once, missing values included, without Spark's state store holding all uses in memory."""
+    out = storage.fresh_dir(spark, "episodes_test")
+    use = (dt.date(2024, 1, 1), 7, None, 1, 1, None)
+    for hour in range(3):
+        rows = [(*use, dt.datetime(2025, 1, 1, hour))]
+        spark.createDataFrame(rows, catalog.TABLES["service_usage"].schema).write.parquet(f"{out}/landing/{hour}")
+        result = episodes.update_care_episodes(spark, usage_stream(spark, f"{out}/landing/*"), f"{out}/sink", f"{out}/checkpoint")
+    assert [tuple(row) for row in result.collect()] == [(7, use[0], use[0], 1, 1)]
+    checkpoint = Path(out.removeprefix("file:")) / "checkpoint"
+    assert (checkpoint / "offsets").exists() and not (checkpoint / "state").exists()
